@@ -54,10 +54,16 @@ def validity_intervals(rows: DataFrame, dim: Dimension, ts: str) -> DataFrame:
     )
 
 
-def insert_rows(feed: DataFrame, dim: Dimension) -> DataFrame:
+def insert_rows(feed: DataFrame, dim: Dimension, chain: bool = True) -> DataFrame:
     """``I`` rows for plain inserts, chained among the key's plain inserts.
-    History is not consulted."""
+    History is not consulted.  A feed known to hold at most one plain insert
+    per key (such as that of a Type 1 merge) needs no chaining."""
     ins = _keyed(feed, dim).where((F.col(ACTION) == "INSERT") & ~F.col(IS_UPDATE))
+    if not chain:
+        return ins.select(
+            *dim.keys, *dim.attributes, F.col(dim.stamp).alias(dim.start), open_end().alias(dim.end),
+            F.lit(True).alias(dim.current_flag), F.lit("I").alias("dml_type"),
+        )
     return validity_intervals(ins, dim, dim.stamp).withColumn("dml_type", F.lit("I"))
 
 
@@ -118,11 +124,13 @@ def _checked(at: Column, start: Column, value: Column) -> Column:
     return F.when(at > start, value).otherwise(fail.cast("timestamp_ntz"))
 
 
-def change_set(feed: DataFrame, history: DataFrame, dim: Dimension, at: Column) -> DataFrame:
+def change_set(
+    feed: DataFrame, history: DataFrame, dim: Dimension, at: Column, chain_inserts: bool = True
+) -> DataFrame:
     """The Type 2 change set of one interval: the distinct union of insert,
     update and delete rows.  It fails when ``at`` is not later than an open
     version that an update or delete closes."""
-    parts = insert_rows(feed, dim).unionByName(update_rows(feed, history, dim, at)).unionByName(
+    parts = insert_rows(feed, dim, chain_inserts).unionByName(update_rows(feed, history, dim, at)).unionByName(
         delete_rows(feed, history, dim, at)
     )
     return parts.distinct()

@@ -2,7 +2,8 @@
 WITH h AS (SELECT *, row_number() OVER () AS rid FROM customer_history WHERE customer_id IS NOT NULL),
 pairs AS (
   SELECT a.customer_id, count(*) AS n FROM h a JOIN h b ON a.customer_id = b.customer_id AND a.rid < b.rid
-  WHERE greatest(a.start_time, b.start_time) < least(a.end_time, b.end_time)
+  WHERE a.start_time IS NOT NULL AND a.end_time IS NOT NULL AND b.start_time IS NOT NULL AND b.end_time IS NOT NULL
+    AND greatest(a.start_time, b.start_time) < least(a.end_time, b.end_time)
   GROUP BY a.customer_id),
 stats AS (
   SELECT customer_id, count(*) AS versions, count(*) FILTER (WHERE is_current) AS open_versions,

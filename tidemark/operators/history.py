@@ -118,10 +118,11 @@ def delete_rows(feed: DataFrame, history: DataFrame, dim: Dimension, at: Column)
 
 def _checked(at: Column, start: Column, value: Column) -> Column:
     """``value``, or a failure when ``at`` is not later than the open version
-    ``start`` it changes.  The check sits in a CASE branch, so it runs only
+    ``start`` it changes (a NULL start cannot be compared and passes).  The
+    check sits in a CASE branch, so it runs only
     on a violating row whatever order the optimizer evaluates filters in."""
     fail = F.raise_error(F.lit("load time must be later than every open version it changes"))
-    return F.when(at > start, value).otherwise(fail.cast("timestamp_ntz"))
+    return F.when(start.isNull() | (at > start), value).otherwise(fail.cast("timestamp_ntz"))
 
 
 def change_set(

@@ -14,9 +14,8 @@ into range chunks:
    neighbouring chunk.  A boundary splits at most one key, so the corrections
    number fewer than the chunk count: a bounded table that is broadcast back.
 
-The chunked frame feeds both the window and the correction table within one
-plan; Spark reuses the single range exchange for both, so the chunk a row
-lands in is decided once.
+The chunked frame feeds both the window and the correction table; it is
+checkpointed once, so the chunk a row lands in is decided once.
 """
 
 from __future__ import annotations
@@ -35,9 +34,14 @@ def _chunk_count(df: DataFrame) -> int:
 
 
 def chunk_by_range(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Range-partition on (keys, order) and tag each row with its chunk id."""
+    """Range-partition on (keys, order) and tag each row with its chunk id.
+
+    The tagged rows are checkpointed to the cluster's checkpoint folder, so
+    the window and the correction table read the same chunk of every row
+    even if Spark plans their inputs separately or recomputes them."""
     sort = [F.col(k).asc_nulls_first() for k in keys] + list(order)
-    return df.repartitionByRange(_chunk_count(df), *sort).withColumn(CHUNK, F.spark_partition_id())
+    tagged = df.repartitionByRange(_chunk_count(df), *sort).withColumn(CHUNK, F.spark_partition_id())
+    return tagged.checkpoint(eager=True)
 
 
 def _attach(df: DataFrame, fixes: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -68,6 +68,8 @@ CSV_READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "FAILFAST",
+    # Batch values are never NULL; a quoted empty field must read back as ''.
+    "nullValue": "\u0000",
 }
 
 

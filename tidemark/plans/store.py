@@ -21,6 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+# A completion marker: its JSON payload, and the batch id from the folder name.
+MARKER_SCHEMA = "info string, batch int"
+
 
 def shared_root(spark: SparkSession, name: str) -> str:
     """A fresh folder for a job run under the cluster's shared checkpoint
@@ -43,21 +46,33 @@ class TableStore:
 
     def committed(self) -> list[int]:
         """Committed batch ids, ascending (one small marker row per batch)."""
-        try:
-            markers = self.spark.read.json(f"{self.root}/_commits")
-        except AnalysisException:
-            return []
-        if "batch" not in markers.columns:
+        markers = self._markers()
+        if markers is None:
             return []
         return sorted(int(r["batch"]) for r in markers.select("batch").distinct().collect())
 
+    def _markers(self) -> DataFrame | None:
+        """The marker rows; the schema is given, so no inference pass runs."""
+        try:
+            return self.spark.read.schema(MARKER_SCHEMA).json(f"{self.root}/_commits")
+        except AnalysisException:
+            return None
+
     def marker(self, batch: int) -> dict | None:
         try:
-            rows = self.spark.read.json(f"{self.root}/_commits/batch={batch}").collect()
+            rows = self.spark.read.schema("info string").json(f"{self.root}/_commits/batch={batch}").collect()
         except AnalysisException:
             return None
         return json.loads(rows[0]["info"]) if rows else None
 
+    def markers(self) -> dict[int, dict]:
+        """Every committed batch's marker, read in one pass."""
+        markers = self._markers()
+        if markers is None:
+            return {}
+        rows = markers.select("batch", "info").collect()
+        return {int(r["batch"]): json.loads(r["info"]) for r in rows}
+
     def latest_before(self, batch: int) -> int | None:
         ids = [b for b in self.committed() if b < batch]
         return ids[-1] if ids else None

@@ -7,7 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from tidemark.operators.scan import next_greater, position, previous_row, running_sum
+from tidemark.operators.scan import next_greater, position, previous_row, running_max, running_sum
 
 
 def make_rows(spark, n=3000, seed=7):
@@ -48,3 +48,18 @@ def test_previous_row(spark):
         prev = last.get(k)
         assert (got[i]["id"] if got[i] else None) == (prev[0] if prev else None)
         last[k] = (i, v)
+
+
+def test_running_max_of_two_values_with_nulls(spark):
+    rows, df = make_rows(spark)
+    maybe = F.when(F.col("v").isNotNull(), F.col("t") * 7 % 101)
+    got = {r["id"]: (r["mt"], r["mv"]) for r in running_max(
+        df, ["k"], [F.col("t").asc(), F.col("id").asc()], {"mt": -F.col("t"), "mv": maybe}).collect()}
+    seen = {}
+    for k, t, i, v in sorted(rows, key=lambda r: (r[1], r[2])):
+        mt, mv = seen.get(k, (None, None))
+        mt = -t if mt is None else max(mt, -t)
+        if v is not None:
+            mv = t * 7 % 101 if mv is None else max(mv, t * 7 % 101)
+        seen[k] = (mt, mv)
+        assert got[i] == (mt, mv)

@@ -84,6 +84,31 @@ def running_sum(
     return res.drop("_tm_v", "_tm_local", "_tm_offset", CHUNK)
 
 
+def running_max(
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column], values: dict[str, Column]
+) -> DataFrame:
+    """Add one column per ``values`` entry: the running maximum of its value
+    per key in ``order``, NULLs ignored (NULL until a value is seen).
+
+    Rows tied in ``order`` stay in one chunk, but among them the running
+    value is taken in an arbitrary order."""
+    c = chunk_by_range(df, keys, order)
+    part = [*keys, CHUNK]
+    local = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    names = list(values)
+    for i, name in enumerate(names):
+        c = c.withColumn(f"_tm_v{i}", values[name]).withColumn(f"_tm_l{i}", F.max(f"_tm_v{i}").over(local))
+    totals = c.groupBy(*part).agg(*[F.max(f"_tm_v{i}").alias(f"_tm_t{i}") for i in range(len(names))])
+    offsets = totals.select(*part, *[F.max(f"_tm_t{i}").over(before).alias(f"_tm_o{i}") for i in range(len(names))])
+    offsets = offsets.where(reduce(lambda a, b: a | b, [F.col(f"_tm_o{i}").isNotNull() for i in range(len(names))]))
+    res = _attach(c, offsets, keys)
+    for i, name in enumerate(names):
+        res = res.withColumn(name, F.greatest(F.col(f"_tm_l{i}"), F.col(f"_tm_o{i}")))
+    helpers = [f"_tm_{x}{i}" for i in range(len(names)) for x in ("v", "l", "o")]
+    return res.drop(*helpers, CHUNK)
+
+
 def position(df: DataFrame, keys: Sequence[str], order: Sequence[Column], out: str) -> DataFrame:
     """Add ``out``: 1-based position of each row within its key in ``order``."""
     return running_sum(df, keys, order, F.lit(1).cast("long"), out).withColumn(out, F.col(out).cast("int"))

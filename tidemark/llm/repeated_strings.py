@@ -112,6 +112,31 @@ def _compare_whole(batches):
         yield judge(held, before, None)
 
 
+def _suffix_array(text: np.ndarray) -> np.ndarray:
+    """Order of the suffixes of ``text``, whose values are small. Each round
+    sorts by twice as many characters, and only those that are still equal."""
+    n, bits = len(text), int(text.max()).bit_length()
+    step = max(1, 62 // bits)
+    key = np.zeros(n, np.int64)
+    for k in range(step):
+        key = (key << bits) | np.roll(text, -k)
+    order = np.argsort(key)
+    slots, rank, rows = np.arange(n), np.empty(n, np.int64), order
+    key = key[order]
+    while True:
+        new = np.append(True, key[1:] != key[:-1])
+        rank[rows] = slots[np.maximum.accumulate(np.where(new, np.arange(len(rows)), 0))]
+        equal = ~(new & np.append(new[1:], True))
+        slots, rows = slots[equal], rows[equal]
+        if not len(rows):
+            return order
+        key = rank[rows] * n + rank[(rows + step) % n]
+        sort = np.argsort(key)
+        rows, key = rows[sort], key[sort]
+        order[slots] = rows
+        step *= 2
+
+
 def repeated_starts(pieces: list[bytes], length: int = LENGTH) -> list[np.ndarray]:
     """For each piece, the places at which a string of ``length`` bytes begins
     that begins at another place of these pieces too."""
@@ -120,30 +145,24 @@ def repeated_starts(pieces: list[bytes], length: int = LENGTH) -> list[np.ndarra
     ends = np.cumsum(sizes) - 1
     text = np.frombuffer(b"\0".join(pieces) + b"\0", dtype=np.uint8).astype(np.int64) + n
     text[ends] = np.arange(n)  # each piece ends in a character of its own
-    # suffix array: sort by twice as many characters in each round
-    rank, step = text, 1
-    while True:
-        key = rank * (len(text) + n + 256) + np.roll(rank, -step)
-        order = np.argsort(key, kind="stable")
-        new = np.append(0, np.cumsum(key[order[1:]] != key[order[:-1]]))
-        rank = np.empty(len(text), np.int64)
-        rank[order] = new
-        if new[-1] == len(text) - 1:
-            break
-        step *= 2
+    order = _suffix_array(text)
     bwt = text[order - 1]
     # suffix j begins with a character c, and its rest is suffix rest[j]
-    rest = np.argsort(bwt, kind="stable")
+    rest = np.argsort(bwt, kind="stable").astype(np.int32)
     known = np.append(True, bwt[rest[1:]] != bwt[rest[:-1]])  # common prefix with the suffix before: 0
     open_ = np.flatnonzero(~known)
+    # most suffixes and the one before have rests that are neighbours too: there, one place tells
+    side = rest[open_] == rest[open_ - 1] + 1
+    beside, apart = open_[side], open_[~side]
     for _ in range(1, length):
         # one character more in front: suffixes part where, between their rests, shorter ones part
-        parted = np.cumsum(known)
-        now = parted[rest[open_]] > parted[rest[open_ - 1]]
-        if not now.any():
+        parted = np.cumsum(known, dtype=np.int32)
+        now = beside[known[rest[beside]]], apart[parted[rest[apart]] > parted[rest[apart - 1]]]
+        if not len(now[0]) + len(now[1]):
             break
-        known[open_[now]] = True
-        open_ = open_[~now]
+        known[now[0]] = known[now[1]] = True
+        beside, apart = beside[~known[beside]], apart[~known[apart]]
+    open_ = np.flatnonzero(~known)
     starts = np.sort(np.unique(np.concatenate([order[open_], order[open_ - 1]])))
     piece = np.searchsorted(ends, starts)
     at = starts - (ends - sizes + 1)[piece]

@@ -161,4 +161,4 @@ def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the rows that ``judge_quality`` rejects; all columns stay."""
     # The row number holds the filter above the measures; below them, Spark would work each out again and again.
     judged = judge_quality(docs, labels).withColumn("_row", F.monotonically_increasing_id())
-    return judged.where("kept").select(*docs.columns)
+    return judged.where("kept and _row >= 0").select(*docs.columns)

@@ -52,3 +52,10 @@ def test_long_quoted_value(spark):
     value = "a" * 20000 + '""' + "b" * 20000
     rows = parse(spark, [f'10,"{value}",b,c,d,e,f,g'])
     assert rows[1]["bad"] is None and len(rows[1]["first_name"]) == 40001
+
+
+def test_many_doubled_quotes_and_empty_edges(spark):
+    # Made-up rows for the test.
+    rows = parse(spark, ['11,"' + '""' * 100_000 + '",b,c,d,e,f,g', ",a,b,c,d,e,f,"])
+    assert rows[1]["bad"] is None and rows[1]["first_name"] == '"' * 100_000
+    assert rows[2]["bad"] is None and rows[2]["customer_id"] is None and rows[2]["country"] is None

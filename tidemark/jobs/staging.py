@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tidemark.operators import ingest as I
 from tidemark.operators import quality as Q
 from tidemark.operators.scan import position
+from tidemark.plans.loads import load_new_files
+from tidemark.plans.store import TableStore, shared_root
 from tidemark.sources.csv_lines import parse_lines
 from tidemark.sources.tables import read_table
 from tidemark.spec import CUSTOMER
@@ -34,15 +36,11 @@ def number_good_rows(parsed: DataFrame) -> DataFrame:
     return numbered.select(*RAW_COLUMNS)
 
 
-def quarantine(parsed: DataFrame, lines: DataFrame) -> DataFrame:
-    """Bad lines with their raw text and reason."""
-    bad = parsed.where(F.col("bad").isNotNull()).select("file_path", "line_no", F.col("bad").alias("reason"))
-    return bad.join(lines.select("file_path", "line_no", "line"), ["file_path", "line_no"], "left")
-
-
 def csv_batch_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The staging table after loading every staged file once."""
-    return number_good_rows(csv_stage_scan(spark, tables_dir))
+    """The staging table after loading every staged file once; bad lines go
+    to a quarantine, and the loaded files are recorded."""
+    store = TableStore(spark, shared_root(spark, "csv_batch_load"))
+    return load_new_files(store, read_table(spark, tables_dir, "raw_lines"), lambda x: parse_lines(x, DIM), number_good_rows)
 
 
 def bad_line_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

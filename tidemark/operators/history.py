@@ -129,12 +129,23 @@ def change_set(
     feed: DataFrame, history: DataFrame, dim: Dimension, at: Column, chain_inserts: bool = True
 ) -> DataFrame:
     """The Type 2 change set of one interval: the distinct union of insert,
-    update and delete rows.  It fails when ``at`` is not later than an open
-    version that an update or delete closes."""
+    update and delete rows.  It fails when ``at`` is not later than every
+    open version of a key in the feed."""
     parts = insert_rows(feed, dim, chain_inserts).unionByName(update_rows(feed, history, dim, at)).unionByName(
         delete_rows(feed, history, dim, at)
     )
-    return parts.distinct()
+    return parts.unionByName(_late_versions(feed, history, dim, at, parts)).distinct()
+
+
+def _late_versions(feed: DataFrame, history: DataFrame, dim: Dimension, at: Column, like: DataFrame) -> DataFrame:
+    """No rows, or a failure where an open version of a key in the feed
+    starts at ``at`` or later."""
+    rows = _keyed(feed, dim).groupBy(*dim.keys).agg(F.count("*").alias("_tm_rows"))
+    late = open_versions(history, dim).where(F.col(dim.start) >= at).join(rows, list(dim.keys))
+    # The failing expression reads both sides of the join, so that only joined rows reach it.
+    fail = F.raise_error(F.lit("load time must be later than every open version of a key in the feed"))
+    failed = F.when((F.col("_tm_rows") > 0) & (F.col(dim.start) >= at), fail.cast("boolean")).otherwise(False)
+    return late.where(failed).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in like.schema))
 
 
 def apply_change_set(history: DataFrame, changes: DataFrame, dim: Dimension) -> DataFrame:

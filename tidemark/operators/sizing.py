@@ -1,8 +1,8 @@
 """Size checks that decide between a broadcast and a shuffled join.
 
 A side is broadcast only when its row count is proven to stay below a limit;
-beyond it the shuffled plan is used.  The count stops reading after
-``limit + 1`` rows, so the check is cheap on a plain scan.
+beyond it the shuffled plan is used.  Each task counts its own rows, so the
+check moves one number per task.
 """
 
 from __future__ import annotations
@@ -22,4 +22,4 @@ def broadcast_row_limit(df: DataFrame) -> int:
 
 def at_most(df: DataFrame, limit: int) -> bool:
     """True when ``df`` has no more than ``limit`` rows."""
-    return df.limit(limit + 1).count() <= limit
+    return df.count() <= limit

@@ -18,7 +18,6 @@ import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 # A completion marker: its JSON payload, and the batch id from the folder name.
@@ -34,6 +33,14 @@ def shared_root(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/tidemark/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching ``pattern`` whose writer has finished (it leaves
+    ``_SUCCESS`` last), in order of their paths."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(str(f.getPath().getParent()) for f in found or ())
+
+
 class TableStore:
     """Batch-versioned tables with completion markers under ``root``."""
 
@@ -58,6 +65,18 @@ class TableStore:
         except AnalysisException:
             return None
 
+    def is_committed(self, batch: int) -> bool:
+        return self.marker(batch) is not None
+
+    def freeze(self, table: str, batch: int, rows: DataFrame) -> DataFrame:
+        """The input rows of ``batch``: written by its first attempt and read
+        back by every later one, so that a replay takes the same rows though
+        more have arrived.  The writer's own marker tells a whole copy."""
+        path = self.path(table, batch)
+        if not finished_folders(self.spark, path):
+            rows.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
     def marker(self, batch: int) -> dict | None:
         try:
             rows = self.spark.read.schema("info string").json(f"{self.root}/_commits/batch={batch}").collect()
@@ -91,7 +110,3 @@ class TableStore:
         row = self.spark.createDataFrame([(payload,)], "info string")
         row.coalesce(1).write.mode("overwrite").json(f"{self.root}/_commits/batch={batch}")
 
-
-def empty_like(df: DataFrame) -> DataFrame:
-    """No rows, same schema."""
-    return df.where(F.lit(False))

@@ -24,8 +24,8 @@ from tidemark.spec import CUSTOMER, Dimension
 # Possessive quantifiers keep the matcher from backtracking on long values.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 VALID_LINE = rf"^{_FIELD}(?:,{_FIELD})*+\z"
-# A comma is a separator when an even number of quotes follows it.
-SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
+# With a comma put before the line, every field follows one.
+FIELD_AFTER_COMMA = r',("(?:[^"]++|"")*+"|[^",]*+)'
 INTEGER = r"^[+-]?[0-9]+\z"
 
 
@@ -46,7 +46,7 @@ def parse_lines(lines: DataFrame, dim: Dimension = CUSTOMER, id_column: str | No
     staged = lines.select("file_path", "line_no", text.alias("_tm_text"))
     staged = staged.where((F.col("_tm_text") != "") & (F.col("_tm_text") != header_line(dim)))
     staged = staged.withColumn("_tm_ok", F.col("_tm_text").rlike(VALID_LINE))
-    staged = staged.withColumn("_tm_raw", F.when(F.col("_tm_ok"), F.split(F.col("_tm_text"), SEPARATOR, -1)))
+    staged = staged.withColumn("_tm_raw", F.when(F.col("_tm_ok"), F.regexp_extract_all(F.concat(F.lit(","), "_tm_text"), F.lit(FIELD_AFTER_COMMA), F.lit(1))))
     values = F.transform(
         F.col("_tm_raw"),
         lambda f: F.when(

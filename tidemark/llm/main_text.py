@@ -95,10 +95,9 @@ class Weights:
     def of(self, piece: Piece) -> float:
         if piece.tag:
             return self.tags.get(piece.tag, -0.1)
-        words = len(piece.text.split())
-        if piece.never:
-            return -3.0 * words
-        return words * min((self.containers.get(c, 1.0) for c in piece.where), default=1.0)
+        if piece.never:  # left out in any case, so it parts nothing
+            return 0.0
+        return len(piece.text.split()) * min((self.containers.get(c, 1.0) for c in piece.where), default=1.0)
 
 
 def learn_weights(pages: DataFrame, id_col: str = "page_id", html_col: str = "html", labelled_pages: int = 500) -> Weights:

@@ -243,15 +243,15 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     signed = stored(_signatures(docs, rarity), "signatures")
     # equal contents have equal draws: from here on, each content counts once
     once = signed.where("content is not null").groupBy("content").agg(
-        F.min(F.struct("id", "mark")).alias("row"), F.count("*").alias("n"), F.first("bands").alias("bands"), F.first("draws").alias("draws")
+        F.min(F.struct("id", "mark")).alias("row"), F.min("id").alias("least"), F.count("*").alias("n"), F.first("bands").alias("bands"), F.first("draws").alias("draws")
     )
     once = stored(once, "contents")
 
     links = _links(docs, once, rarity, similarity)
     groups = connected_components(links)
-    once = once.select("content", "row", "n").join(groups.withColumnRenamed("node", "content"), "content", "left")
+    once = once.select("content", "row", "least", "n").join(groups.withColumnRenamed("node", "content"), "content", "left")
     once = once.withColumn("component", F.coalesce("component", "content"))
-    classes = once.groupBy("component").agg(F.min(F.struct("row.id", "row.mark", "content")).alias("first"), F.min("row.id").alias("class_id"), F.sum("n").alias("class_size"))
+    classes = once.groupBy("component").agg(F.min(F.struct("row.id", "row.mark", "content")).alias("first"), F.min("least").alias("class_id"), F.sum("n").alias("class_size"))
     classes = once.select("content", "component").join(classes, "component").select("content", "first", "class_id", "class_size")
     found = signed.select("id", "mark", "content").join(classes, "content", "left")
     keeps = F.col("content").isNull() | (F.struct("id", "mark", "content") == F.col("first"))

@@ -153,12 +153,17 @@ def judge_quality(docs: DataFrame, labels: DataFrame, labelled_rows: int = 20_00
     half of them in repeated three-word windows) and ``kept``: false if
     base_failed or if a learned rule marks low quality. ``labelled_rows``
     bounds what the rules are fitted on; without labels only the base holds."""
-    rules = learn_rules(*labelled_statistics(docs, labels, labelled_rows))
+    return _judge(docs, learn_rules(*labelled_statistics(docs, labels, labelled_rows)))
+
+
+def _judge(docs: DataFrame, rules: list[list[Condition]]) -> DataFrame:
     return text_measures(docs).withColumn("base_failed", F.expr(BASE)).withColumn("kept", ~F.col("base_failed") & verdict(rules))
 
 
-def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def drop_low_quality(docs: DataFrame, labels: DataFrame, labelled_rows: int = 20_000) -> DataFrame:
     """``docs`` without the rows that ``judge_quality`` rejects; all columns stay."""
     # The row number holds the filter above the measures; below them, Spark would work each out again and again.
-    judged = judge_quality(docs, labels).withColumn("_row", F.monotonically_increasing_id())
-    return judged.where("kept and _row >= 0").select(*docs.columns)
+    rules = learn_rules(*labelled_statistics(docs, labels, labelled_rows))
+    rows = docs.select("text", F.struct(*docs.columns).alias("_document"))
+    judged = _judge(rows, rules).withColumn("_row", F.monotonically_increasing_id())
+    return judged.where("kept and _row >= 0").select("_document.*")

@@ -13,6 +13,7 @@ from tidemark.functions.timefn import DEFAULT_AT, ts_literal
 from tidemark.operators import audit as A
 from tidemark.operators import changes as C
 from tidemark.operators import history as H
+from tidemark.plans.store import TableStore, shared_root
 from tidemark.sources.tables import WORKLOAD_TABLES, read_table
 from tidemark.spec import ACTION, CUSTOMER, IS_UPDATE
 
@@ -190,3 +191,38 @@ def preview_limit(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFram
     """A few staged rows."""
     cols = [*DIM.keys, *DIM.attributes, "file_path", "file_row"]
     return read_table(spark, tables_dir, "customer_raw").select(*cols).limit(n)
+
+
+def history_versions_in_range(
+    spark: SparkSession, tables_dir: str, start: str = "2024-01-01 00:00:00", end: str = "2024-04-01 00:00:00"
+) -> DataFrame:
+    """Versions valid at any instant from ``start`` up to but not including ``end``."""
+    begins, ends = F.col(DIM.start), F.col(DIM.end)
+    return _history(spark, tables_dir).where((begins < ends) & (begins < ts_literal(end)) & (ends > ts_literal(start)))
+
+
+def deleted_version_lookup(spark: SparkSession, tables_dir: str, pairs: DataFrame | None = None) -> DataFrame:
+    """Versions whose key and first name both equal those of one of ``pairs``
+    (customer_id, first_name), by default those of all deletes in the log."""
+    on = [*DIM.keys, DIM.attributes[0]]
+    if pairs is None:
+        pairs = _log(spark, tables_dir).where((F.col(ACTION) == "DELETE") & ~F.col(IS_UPDATE))
+    return _history(spark, tables_dir).join(pairs.select(*on), on, "left_semi").select(*DIM.history_columns)
+
+
+def current_from_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current table rebuilt from the open versions and written, with each
+    key's status against the stored current table."""
+    values = [*DIM.attributes, DIM.stamp]
+    opened = H.open_versions(_history(spark, tables_dir), DIM).where(all_not_null(DIM.keys))
+    last = F.max(F.struct(F.col(DIM.start).alias(DIM.stamp), *DIM.attributes))  # NULL is lowest
+    rebuilt = opened.groupBy(*DIM.keys).agg(last.alias("v")).select(*DIM.keys, *(F.col(f"v.{c}").alias(c) for c in values))
+    rebuilt = TableStore(spark, shared_root(spark, "current_from_history")).write("current", 1, rebuilt)
+    stored = _current(spark, tables_dir).where(all_not_null(DIM.keys))
+    stored = stored.groupBy(*DIM.keys).agg(F.count("*").alias("_tm_n"), F.max(F.struct(*values)).alias("_tm_stored"))
+    both = rebuilt.withColumn("_tm_rebuilt", F.struct(*values)).join(stored, list(DIM.keys), "full")
+    status = (
+        F.when(F.col("_tm_rebuilt").isNull(), "missing_in_history").when(F.col("_tm_n").isNull(), "missing_in_current")
+        .when((F.col("_tm_n") == 1) & F.col("_tm_rebuilt").eqNullSafe(F.col("_tm_stored")), "same").otherwise("different")
+    )
+    return both.select(*DIM.keys, *values, status.alias("status"))

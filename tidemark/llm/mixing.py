@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PARTS = 1024
+# A plan of so many sources is a few megabytes.
+BROADCAST_SOURCES = 50_000
 
 
 @dataclass(frozen=True)
@@ -101,6 +103,8 @@ def mix_sources(
     parts.unpersist()
 
     plan = small([(s, p, upto.get(s, 0.0)) for s, p in passes.items()], "_passes double, _upto double")
+    if len(passes) <= BROADCAST_SOURCES:  # else a large source would meet its plan in few tasks
+        plan = F.broadcast(plan)
     rows = rows.join(plan, F.col("_source").eqNullSafe(plan["source"])).drop(plan["source"])
     whole = F.floor("_passes")
     times = whole + F.when(F.col("_draw") < F.col("_upto"), 1).otherwise(0)

@@ -1,10 +1,11 @@
 """Remove passages that repeat, by runs of consecutive sentences.
 
 Each run of consecutive sentences, at least three and at least ten words, has
-a hash. Of equal runs, the first in
-the order of document and place stays; the sentences of all others go. Long
-sentences count as several, cut at their commas, so that a passage that begins
-or ends within another sentence is still recognised in most of its length.
+a hash. Of equal runs, the first in the order of document and place stays; the
+sentences of all others go. Long sentences count as several, so that a passage
+that begins or ends within another sentence is still recognised in most of its
+length: they are cut at their commas, and where these are rare, after words
+that a checksum picks. Equal passages are thus cut alike wherever they lie.
 
 A task settles repeats among its own rows and passes on one row for each run,
 so a passage that a large part of all documents share makes no large group.
@@ -13,6 +14,7 @@ so a passage that a large part of all documents share makes no large group.
 from __future__ import annotations
 
 import re
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +25,26 @@ from tidemark.llm.words import BLOCK_BYTES, chain, hash_words, text_blocks
 
 RUN, LEAST_WORDS = 3, 10
 SENTENCE = re.compile(r"[^.!?,;\n]*(?:[.!?,;\n]+\s*|$)")
+# Characters from which a piece is cut within; one word in so many ends a part of it.
+LONG, WORDS_PER_CUT, MOST_WORDS = 60, 5, 16
+WORD, MARKS = re.compile(r"\S+\s*"), re.compile(r"[\W_]+")
 
 
 def sentences(text: str) -> list[str]:
     """The text in pieces; joined, they are the text."""
-    return [s for s in SENTENCE.findall(text) if s]
+    return [part for s in SENTENCE.findall(text) if s for part in (_parts(s) if len(s) >= LONG else (s,))]
+
+
+def _parts(sentence: str) -> list[str]:
+    """A long sentence, cut after the words that the checksum of their letters
+    picks, and after MOST_WORDS words without one."""
+    parts, begin, n = [], 0, 0
+    for word in WORD.finditer(sentence):
+        n += 1
+        if n == MOST_WORDS or crc32(MARKS.sub("", word[0]).lower().encode()) % WORDS_PER_CUT == 0:
+            parts.append(sentence[begin : word.end()])
+            begin, n = word.end(), 0
+    return [*parts, sentence[begin:]] if begin < len(sentence) else parts
 
 
 def _runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -5,12 +5,15 @@ from __future__ import annotations
 import hashlib
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import documents, edited, prose
 from tidemark.llm import near_duplicates, repeated_strings
 from tidemark.llm.components import connected_components
 from tidemark.llm.sentence_spans import remove_repeated_spans, sentences
+from tidemark.llm.words import hash_words
 
 BASE, SHARED = prose(1, 200), prose(99, 60)
 ROWS = [
@@ -41,6 +44,30 @@ def test_a_large_group_is_one_class(spark, monkeypatch):
     assert {r["class_size"] for r in near_duplicates.near_duplicate_classes(docs).collect()} == {120}
 
 
+def test_similarities_in_a_block_match_brute_force():
+    texts = [BASE, edited(BASE, 9), "a b c d e f " * 30, "a b c d e f " * 20 + "x", "", "one", SHARED]
+    rarity = np.random.default_rng(1).integers(1, 40, near_duplicates.WORD_SLOTS).astype(np.uint8)
+    text, shingle, weight = near_duplicates.weighted_shingles(hash_words(pa.array(texts, pa.large_string())), rarity)
+    bags = [dict(zip(shingle[text == i].tolist(), weight[text == i].tolist())) for i in range(len(texts))]
+
+    def brute(a, b):
+        both = sum(min(w, b.get(k, 0)) for k, w in a.items())
+        return both / max(sum(a.values()) + sum(b.values()) - both, 1e-9)
+
+    left = np.arange(len(texts))
+    got = near_duplicates._similarities(pa.array(texts + texts, pa.large_string()), left, left + len(texts), rarity)
+    assert np.allclose(got, [[brute(a, b) for b in bags] for a in bags])
+
+
+def test_links_between_groups_of_a_bucket(spark):
+    words = BASE.split(" ")
+    changed = lambda first: " ".join(f"new{i}" if i % 40 == first else w for i, w in enumerate(words))
+    rows = [(1, b"0", b"g", changed(3)), (1, b"1", b"g", BASE), (1, b"2", b"2", changed(20)), (1, b"3", b"3", prose(77, 200)), (2, b"4", b"4", BASE)]
+    table = spark.createDataFrame(rows, "band long, content binary, component binary, text string")
+    found = near_duplicates._links_between_groups(table, np.full(near_duplicates.WORD_SLOTS, 8, np.uint8), 0.7)
+    assert [(bytes(r["a"]), bytes(r["b"])) for r in found.collect()] == [(b"2", b"1")]
+
+
 def test_components(spark):
     links = [(1, 2), (2, 3), (5, 4), (5, 5), (7, 8), (8, 9), (9, 10), (10, 11), (3, 1), (None, 4)]
     found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
@@ -58,6 +85,18 @@ def test_sentence_spans_keep_the_first(spark):
     assert "".join(sentences("a.\nb, c\n\nd")) == "a.\nb, c\n\nd"
 
 
+def test_passages_without_punctuation_are_found(spark):
+    plain = lambda seed, words: prose(seed, words).replace(".", "")
+    passage = plain(50, 60)
+    docs = documents(spark, [(i, f"{plain(60 + i, 40)} {passage} {plain(80 + i, 40)}") for i in range(6)])
+    texts = {r["doc_id"]: r["text"] for r in remove_repeated_spans(docs).collect()}
+    windows = {" ".join(passage.split()[k : k + 25]) for k in range(36)}
+    assert passage in texts[0]
+    for i in range(1, 6):
+        assert not any(w in texts[i] for w in windows)
+        assert texts[i].startswith(plain(60 + i, 40)) and texts[i].endswith(plain(80 + i, 40))
+
+
 @pytest.mark.parametrize("many", [2000, 1])
 def test_repeated_strings_match_brute_force(spark, monkeypatch, many):
     monkeypatch.setattr(repeated_strings, "MANY", many)

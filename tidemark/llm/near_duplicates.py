@@ -8,17 +8,18 @@ agree on a whole band of draws become candidates, and the exact weighted
 Jaccard similarity decides each pair. A group is a connected component of the
 pairs that pass.
 
-Large groups stay cheap: equal texts count once, and within a band's bucket a
-text is compared with a few leading texts instead of with all others. As the
-distance (1 - similarity) is a metric, a text that fails against a leader can
-only be linked to those of the leader's followers that are far enough from it;
-these pairs are compared in a second pass, so that no link is lost.
+Large groups stay cheap: equal texts count once, and within a large bucket a
+text that follows a leading text is compared with no other at first. Once the
+links to the leaders have formed groups, a second pass sets the texts outside a
+bucket's largest group against all texts of the bucket, by matrix products, and
+reports one link for each group that a text belongs to.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,8 @@ BLOCK_TEXTS = 1 << 12
 BUCKET_PART, SMALL_BUCKET = 2048, 64
 # Share of equal draws from which a pair is compared, and from which a text follows a leader.
 WORTH_COMPARING, FOLLOWS = 0.55, 0.75
+# Texts and bytes of text in each side of a block of the second pass, and shingles in one matrix.
+BLOCK_SIDE, SIDE_BYTES, COLUMNS = 512, 1 << 24, 2048
 
 _random = np.random.default_rng(SEED)
 _SCALE = _random.gamma(2.0, 1.0, (DRAWS, 1 << 14)).astype(np.float32)
@@ -157,7 +160,7 @@ def _compare_in_buckets(buckets: DataFrame) -> DataFrame:
     copies comes first. A text that agrees with a leader on most draws follows
     it and is compared with no later leader, except in small buckets, where
     all pairs that agree on enough draws are compared. A row with a = b marks
-    a leader."""
+    a follower."""
 
     def of(block: list, out: list) -> None:
         band = block[0][0]
@@ -174,10 +177,11 @@ def _compare_in_buckets(buckets: DataFrame) -> DataFrame:
                 rest = i + 1 + np.flatnonzero(free[i + 1 :])
                 alike = (drawn[rest] == drawn[i]).mean(axis=1)
                 near = rest[alike >= WORTH_COMPARING]
-                out.append((band, names[i], names[i]))
                 out.extend((band, names[i], names[x]) for x in near)
                 if len(block) > SMALL_BUCKET:
-                    free[rest[alike >= FOLLOWS]] = False
+                    follow = rest[alike >= FOLLOWS]
+                    free[follow] = False
+                    out.extend((band, names[x], names[x]) for x in follow)
 
     def pair(batches):
         block: list = []
@@ -247,8 +251,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     )
     once = stored(once, "contents")
 
-    links = _links(docs, once, rarity, similarity)
-    groups = connected_components(links)
+    groups = _groups(docs, once, rarity, similarity)
     once = once.select("content", "row", "least", "n").join(groups.withColumnRenamed("node", "content"), "content", "left")
     once = once.withColumn("component", F.coalesce("component", "content"))
     classes = once.groupBy("component").agg(F.min(F.struct("row.id", "row.mark", "content")).alias("first"), F.min("least").alias("class_id"), F.sum("n").alias("class_size"))
@@ -264,24 +267,98 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     )
 
 
-def _links(docs: DataFrame, once: DataFrame, rarity: np.ndarray, similarity: float) -> DataFrame:
-    """(a, b) contents whose weighted Jaccard similarity is high enough."""
+def _groups(docs: DataFrame, once: DataFrame, rarity: np.ndarray, similarity: float) -> DataFrame:
+    """(node, component) of the contents that are similar to others."""
     bands = once.select("content", F.posexplode("bands").alias("at", "band")).select("content", F.xxhash64("at", "band").alias("band"))
     shared = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     # A large bucket is dealt into parts, whose leaders then meet.
     part = F.pmod(F.xxhash64("content"), F.ceil(F.col("n") / BUCKET_PART))
     buckets = bands.join(shared, "band").select("content", "band", part.alias("part"), (F.col("n") > BUCKET_PART).alias("dealt"))
     buckets = stored(buckets.join(once.select("content", "draws"), "content"), "buckets")
-    pairs = stored(_compare_in_buckets(buckets), "candidates")
-    leaders = pairs.where("a = b").select("band", F.col("a").alias("content"))
-    again = buckets.where("dealt").join(leaders, ["band", "content"], "left_semi").withColumn("part", F.lit(0))
-    pairs = pairs.union(_compare_in_buckets(again)).where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    compared = stored(_compare_in_buckets(buckets), "candidates")
+    followers = compared.where("a = b").select("band", F.col("a").alias("content"))
+    leaders = buckets.where("dealt").join(followers, ["band", "content"], "left_anti").withColumn("part", F.lit(0))
+    compared = stored(compared.union(_compare_in_buckets(leaders)), "candidates")
+
+    pairs = compared.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     pairs = stored(pairs, "pairs")
+    texts = _texts(pairs.select(F.col("a").alias("content")).union(pairs.select("b")), docs, once)
+    links = _distances(pairs, texts, rarity).where(F.col("distance") <= 1 - similarity + 1e-9).select("a", "b")
+    groups = connected_components(links)
+
+    followed = buckets.join(compared.where("a = b").select("band").distinct(), "band", "left_semi").select("band", "content")
+    apart = followed.join(groups.withColumnRenamed("node", "content"), "content", "left").withColumn("component", F.coalesce("component", "content"))
+    between = _links_between_groups(apart.join(_texts(apart.select("content"), docs, once), "content"), rarity, similarity)
+    return connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(between))
 
-    wanted = pairs.select(F.col("a").alias("content")).union(pairs.select("b")).distinct()
-    wanted = once.select("content", F.col("row.id").alias("id_"), F.col("row.mark").alias("mark")).join(wanted, "content")
-    texts = docs.join(wanted, (docs["mark"] == wanted["mark"]) & docs["id"].eqNullSafe(wanted["id_"])).groupBy("content").agg(F.first("text").alias("text"))
-    return _distances(pairs, texts, rarity).where(F.col("distance") <= 1 - similarity + 1e-9).select("a", "b")
+
+def _texts(contents: DataFrame, docs: DataFrame, once: DataFrame) -> DataFrame:
+    """(content, text) of the ``contents``, each once."""
+    wanted = once.select("content", F.col("row.id").alias("id_"), F.col("row.mark").alias("mark")).join(contents.distinct(), "content")
+    found = docs.join(wanted, (docs["mark"] == wanted["mark"]) & docs["id"].eqNullSafe(wanted["id_"]))
+    return found.groupBy("content").agg(F.first("text").alias("text"))
+
+
+def _links_between_groups(rows: DataFrame, rarity: np.ndarray, similarity: float) -> DataFrame:
+    """(a, b) similar contents of one band but different components, at least
+    one for each text and component. ``rows``: band, content, component, text."""
+    sizes = rows.groupBy("band", "component").agg(F.count("*").alias("n"), F.sum(F.octet_length("text")).alias("bytes"))
+    sizes = sizes.groupBy("band").agg(
+        F.max_by("component", "n").alias("largest"), F.sum("n").alias("n"), F.sum("bytes").alias("bytes"), (F.sum("n") - F.max("n")).alias("n_rest"), (F.sum("bytes") - F.max_by("bytes", "n")).alias("rest_bytes")
+    )
+    sides = lambda n, size: F.ceil(F.greatest(F.col(n) / BLOCK_SIDE, F.col(size) / SIDE_BYTES, F.lit(1)))
+    sizes = sizes.where("n_rest > 0").select("band", "largest", sides("n", "bytes").alias("parts"), sides("n_rest", "rest_bytes").alias("slices"))
+    rows = stored(rows.join(sizes, "band"), "apart")
+    dealt = lambda among: F.pmod(F.xxhash64("content"), F.col(among))
+    each = lambda among: F.explode(F.sequence(F.lit(0).cast("long"), F.col(among) - 1))
+    side = lambda df, part, slice_, rest: df.select("band", part.alias("part"), slice_.alias("slice"), F.lit(rest).alias("rest"), "content", "component", "text")
+    blocks = side(rows, dealt("parts"), each("slices"), False).union(side(rows.where("component <> largest"), each("parts"), dealt("slices"), True))
+
+    def link(batches):
+        lines = (line for batch in batches for line in zip(*(c.to_pylist() for c in batch.columns), strict=True))
+        for _, block in groupby(lines, key=lambda line: line[:3]):
+            rest, names, components, texts = zip(*(line[3:] for line in block), strict=True)
+            left, right = np.flatnonzero(rest), np.flatnonzero(~np.array(rest))
+            if len(left) and len(right):
+                _, group = np.unique(np.array([c.hex() for c in components]), return_inverse=True)
+                alike = _similarities(pa.array(texts, pa.large_string()), left, right, rarity) >= similarity - 1e-6
+                found = []
+                for i, near in zip(left, alike & (group[left][:, None] != group[right]), strict=True):
+                    _, one = np.unique(group[right[near]], return_index=True)
+                    found.extend((names[i], names[x]) for x in right[near][one])
+                a, b = zip(*found, strict=True) if found else ((), ())
+                yield pa.RecordBatch.from_arrays([pa.array(a, pa.binary()), pa.array(b, pa.binary())], ["a", "b"])
+
+    blocks = blocks.repartition("band", "part", "slice").sortWithinPartitions("band", "part", "slice")
+    return blocks.mapInArrow(link, "a binary, b binary")
+
+
+def _similarities(texts: pa.Array, left: np.ndarray, right: np.ndarray, rarity: np.ndarray) -> np.ndarray:
+    """Weighted Jaccard similarity of each text at ``left`` with each at ``right``."""
+    found = []
+    for row, _, words in _blocks(texts):
+        text, shingle, weight = weighted_shingles(words, rarity)
+        once = (shingle & np.uint64(63)).astype(np.float64) / 4
+        # a shingle that occurs n times counts as n different ones
+        times = np.rint(weight / once).astype(np.int64)
+        nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+        found.append((np.repeat(text + row, times), mix(np.repeat(shingle, times)) + nth.astype(np.uint64), np.repeat(once, times)))
+    text, shingle, weight = map(np.concatenate, zip(*found, strict=True))
+    total = np.bincount(text, weight, minlength=len(texts))
+    _, column, holders = np.unique(shingle, return_inverse=True, return_counts=True)
+    several = holders > 1
+    keep = np.flatnonzero(several[column])
+    column = (np.cumsum(several) - 1)[column[keep]]
+    order = np.argsort(column, kind="stable")
+    column, text, weight = column[order], text[keep][order], weight[keep][order]
+    shared = np.zeros((len(left), len(right)))
+    for at in range(0, int(several.sum()), COLUMNS):
+        here = slice(*np.searchsorted(column, [at, at + COLUMNS]))
+        holds, worth = np.zeros((len(texts), COLUMNS), np.float32), np.zeros(COLUMNS, np.float32)
+        holds[text[here], column[here] - at] = 1
+        worth[column[here] - at] = weight[here]
+        shared += (holds[left] * worth) @ holds[right].T
+    return shared / np.maximum(total[left][:, None] + total[right] - shared, 1e-9)
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -44,6 +44,35 @@ def test_a_large_group_is_one_class(spark, monkeypatch):
     assert {r["class_size"] for r in near_duplicates.near_duplicate_classes(docs).collect()} == {120}
 
 
+def test_pairs_of_a_large_bucket_grow_with_its_texts(spark):
+    # all texts agree on 17 of 27 draws, as texts with a common form do
+    draws = np.random.default_rng(1).integers(0, 1 << 16, (300, near_duplicates.DRAWS)).astype(np.uint16)
+    draws[:, :17] = 7
+    rows = [(1, 0, 0, b"%03d" % i, x.tobytes()) for i, x in enumerate(draws)]
+    buckets = spark.createDataFrame(rows, "band long, part long, block long, content binary, draws binary")
+    assert 299 <= near_duplicates._compare_in_buckets(buckets).count() < 600
+
+
+def test_leaders_meet_in_bounded_parts(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BUCKET_PART", 20)
+    leaders = spark.createDataFrame([(1, b"%03d" % i, b"") for i in range(200)], "band long, content binary, draws binary")
+    parts = defaultdict(set)
+    for r in near_duplicates._blocks_of_leaders(leaders).collect():
+        parts[r["part"]].add(bytes(r["content"]))
+    assert len(parts) == 55 and max(map(len, parts.values())) < 80
+    assert len({(a, b) for p in parts.values() for a in p for b in p}) == 200 * 200
+
+
+def test_texts_with_a_common_form_keep_their_groups(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BUCKET_PART", 20)
+    monkeypatch.setattr(near_duplicates, "SMALL_BUCKET", 4)
+    form = prose(40, 120)
+    texts = [f"{form} {prose(1000 + i, 80)}" for i in range(60)]
+    docs = documents(spark, [*enumerate(texts), *((100 + i, edited(t, 150)) for i, t in enumerate(texts))])
+    classes = near_duplicates.near_duplicate_classes(docs).collect()
+    assert all(r["class_id"] == r["doc_id"] % 100 and r["class_size"] == 2 for r in classes)
+
+
 def test_similarities_in_a_block_match_brute_force():
     texts = [BASE, edited(BASE, 9), "a b c d e f " * 30, "a b c d e f " * 20 + "x", "", "one", SHARED]
     rarity = np.random.default_rng(1).integers(1, 40, near_duplicates.WORD_SLOTS).astype(np.uint8)

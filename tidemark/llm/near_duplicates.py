@@ -9,17 +9,17 @@ Jaccard similarity decides each pair. A group is a connected component of the
 pairs that pass.
 
 Large groups stay cheap: equal texts count once, and within a large bucket a
-text that follows a leading text is compared with no other at first. Once the
-links to the leaders have formed groups, a second pass sets the texts outside a
-bucket's largest group against all texts of the bucket, by matrix products, and
-reports one link for each group that a text belongs to.
+text is at first compared with one or two leading texts only. Once the links to
+the leaders have formed groups, a second pass sets the texts outside a bucket's
+largest group against all texts of the bucket, by matrix products, and reports
+one link for each group that a text belongs to.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +41,8 @@ BUCKET_PART, SMALL_BUCKET = 2048, 64
 WORTH_COMPARING, FOLLOWS = 0.55, 0.75
 # Texts and bytes of text in each side of a block of the second pass, and shingles in one matrix.
 BLOCK_SIDE, SIDE_BYTES, COLUMNS = 512, 1 << 24, 2048
+# Pairs handed on at once.
+PAIRS_AT_ONCE = 1 << 14
 
 _random = np.random.default_rng(SEED)
 _SCALE = _random.gamma(2.0, 1.0, (DRAWS, 1 << 14)).astype(np.float32)
@@ -154,57 +156,61 @@ def _signatures(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
 
 def _compare_in_buckets(buckets: DataFrame) -> DataFrame:
     """(band, a, b) pairs worth comparing among the texts of each (band, part).
+    Where a part holds two blocks, only texts of different blocks are paired.
 
     The texts lead in the order of their centrality, the mean share of draws
     that they have in common with the bucket: the original of many edited
-    copies comes first. A text that agrees with a leader on most draws follows
-    it and is compared with no later leader, except in small buckets, where
-    all pairs that agree on enough draws are compared. A row with a = b marks
-    a follower."""
-
-    def of(block: list, out: list) -> None:
-        band = block[0][0]
-        drawn = np.frombuffer(b"".join(x[3] for x in block), dtype=np.uint16).reshape(len(block), DRAWS)
-        central = np.zeros(len(block))
+    copies comes first. In small buckets, all pairs that agree on enough draws
+    are compared. In others a text is compared with the first leader that it
+    agrees with on enough draws, and with the first that it agrees with on most
+    draws; it follows the latter and meets no later leader. So the pairs grow
+    with the texts and not with their square; what is left out is up to
+    ``_links_between_groups``. A row with a = b marks a follower."""
+
+    def of(rows: list) -> Iterator[tuple]:
+        band = rows[0][0]
+        drawn = np.frombuffer(b"".join(x[4] for x in rows), dtype=np.uint16).reshape(len(rows), DRAWS)
+        central = np.zeros(len(rows))
         for k in range(DRAWS):
             _, at, n = np.unique(drawn[:, k], return_inverse=True, return_counts=True)
             central += n[at]
         order = np.argsort(-central, kind="stable")
-        drawn, names = drawn[order], [block[i][2] for i in order]
-        free = np.ones(len(block), dtype=bool)
-        for i in np.arange(len(block)):
+        drawn, names, block = drawn[order], [rows[i][3] for i in order], np.array([rows[i][2] for i in order])
+        two, small = block.min() < block.max(), len(rows) <= SMALL_BUCKET
+        free, met = np.ones(len(rows), dtype=bool), np.zeros(len(rows), dtype=bool)
+        for i in range(len(rows)):
             if free[i]:
-                rest = i + 1 + np.flatnonzero(free[i + 1 :])
+                rest = i + 1 + np.flatnonzero(free[i + 1 :] & (block[i + 1 :] != block[i]) if two else free[i + 1 :])
                 alike = (drawn[rest] == drawn[i]).mean(axis=1)
-                near = rest[alike >= WORTH_COMPARING]
-                out.extend((band, names[i], names[x]) for x in near)
-                if len(block) > SMALL_BUCKET:
-                    follow = rest[alike >= FOLLOWS]
-                    free[follow] = False
-                    out.extend((band, names[x], names[x]) for x in follow)
+                follows = alike >= FOLLOWS
+                near = rest[(alike >= WORTH_COMPARING) & (small | follows | ~met[rest])]
+                yield from ((band, names[i], names[x]) for x in near)
+                if not small:
+                    met[near] = True
+                    free[rest[follows]] = False
+                    yield from ((band, names[x], names[x]) for x in rest[follows])
 
     def pair(batches):
-        block: list = []
-        for batch in batches:
-            out: list = []
-            for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if block and row[:2] != block[0][:2]:
-                    of(block, out)
-                    block = []
-                block.append(row)
-            yield _pairs_batch(out)
-        out = []
-        if block:
-            of(block, out)
-        yield _pairs_batch(out)
-
-    rows = buckets.select("band", "part", "content", "draws").repartition("band", "part").sortWithinPartitions("band", "part", "content")
+        lines = (line for batch in batches for line in zip(*(c.to_pylist() for c in batch.columns), strict=True))
+        pairs = (p for _, rows in groupby(lines, key=lambda line: line[:2]) for p in of(list(rows)))
+        while some := list(islice(pairs, PAIRS_AT_ONCE)):
+            band, a, b = zip(*some, strict=True)
+            yield pa.RecordBatch.from_arrays([pa.array(band, pa.int64()), pa.array(a, pa.binary()), pa.array(b, pa.binary())], ["band", "a", "b"])
+
+    rows = buckets.select("band", "part", "block", "content", "draws").repartition("band", "part").sortWithinPartitions("band", "part", "content")
     return rows.mapInArrow(pair, "band long, a binary, b binary")
 
 
-def _pairs_batch(rows: list) -> pa.RecordBatch:
-    band, a, b = zip(*rows, strict=True) if rows else ((), (), ())
-    return pa.RecordBatch.from_arrays([pa.array(band, pa.int64()), pa.array(a, pa.binary()), pa.array(b, pa.binary())], ["band", "a", "b"])
+def _blocks_of_leaders(leaders: DataFrame) -> DataFrame:
+    """``leaders`` dealt into blocks of about BUCKET_PART texts of a band, with
+    a part for each block and for each two blocks, so that all leaders of a
+    band meet and no part grows with the band."""
+    among = leaders.groupBy("band").agg(F.ceil(F.count("*") / BUCKET_PART).alias("blocks"))
+    # another seed than for the parts of the bucket, so that leaders of different parts share a block
+    rows = leaders.join(among, "band").withColumn("block", F.pmod(F.xxhash64("content", F.lit(1)), "blocks"))
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    rows = rows.select("band", "block", "blocks", "content", "draws", other.alias("other"))
+    return rows.withColumn("part", F.least("block", "other") * F.col("blocks") + F.greatest("block", "other"))
 
 
 def _distances(pairs: DataFrame, texts: DataFrame, rarity: np.ndarray) -> DataFrame:
@@ -273,12 +279,12 @@ def _groups(docs: DataFrame, once: DataFrame, rarity: np.ndarray, similarity: fl
     shared = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     # A large bucket is dealt into parts, whose leaders then meet.
     part = F.pmod(F.xxhash64("content"), F.ceil(F.col("n") / BUCKET_PART))
-    buckets = bands.join(shared, "band").select("content", "band", part.alias("part"), (F.col("n") > BUCKET_PART).alias("dealt"))
+    buckets = bands.join(shared, "band").select("content", "band", part.alias("part"), F.lit(0).cast("long").alias("block"), "n")
     buckets = stored(buckets.join(once.select("content", "draws"), "content"), "buckets")
     compared = stored(_compare_in_buckets(buckets), "candidates")
     followers = compared.where("a = b").select("band", F.col("a").alias("content"))
-    leaders = buckets.where("dealt").join(followers, ["band", "content"], "left_anti").withColumn("part", F.lit(0))
-    compared = stored(compared.union(_compare_in_buckets(leaders)), "candidates")
+    leaders = buckets.where(F.col("n") > BUCKET_PART).join(followers, ["band", "content"], "left_anti").select("band", "content", "draws")
+    compared = stored(compared.union(_compare_in_buckets(_blocks_of_leaders(leaders))), "candidates")
 
     pairs = compared.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     pairs = stored(pairs, "pairs")
@@ -286,8 +292,8 @@ def _groups(docs: DataFrame, once: DataFrame, rarity: np.ndarray, similarity: fl
     links = _distances(pairs, texts, rarity).where(F.col("distance") <= 1 - similarity + 1e-9).select("a", "b")
     groups = connected_components(links)
 
-    followed = buckets.join(compared.where("a = b").select("band").distinct(), "band", "left_semi").select("band", "content")
-    apart = followed.join(groups.withColumnRenamed("node", "content"), "content", "left").withColumn("component", F.coalesce("component", "content"))
+    large = buckets.where(F.col("n") > SMALL_BUCKET).join(compared.select("band").distinct(), "band", "left_semi").select("band", "content")
+    apart = large.join(groups.withColumnRenamed("node", "content"), "content", "left").withColumn("component", F.coalesce("component", "content"))
     between = _links_between_groups(apart.join(_texts(apart.select("content"), docs, once), "content"), rarity, similarity)
     return connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(between))
 

@@ -53,6 +53,16 @@ def test_leaks_are_found_with_edits(spark):
     assert find_leaks(docs, items.limit(0)).count() == 0 == find_leaks(docs.limit(0), items).count()
 
 
+def test_edited_copies_of_repeated_and_related_items_are_found(spark):
+    passage = prose(20, 50)
+    texts = [prose(1, 59)] * 5 + [f"{passage} {prose(30 + i, 9)}" for i in range(5)]
+    items = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    docs = documents(spark, [(1, edited(texts[0], 30)), (2, edited(texts[5], 25)), (3, prose(7, 200))])
+    found = {(r["doc_id"], r["item_id"]): r["similarity"] for r in find_leaks(docs, items).collect()}
+    assert set(found) == {(1, i) for i in range(5)} | {(2, 5)}
+    assert found[1, 0] == pytest.approx(50 / 60)
+
+
 PAGE = (
     "<html><head><title>t</title><script>var a='</p>';</script></head><body><nav><a href='/x'>menu one</a></nav><div class='ad'>buy this now or never</div>"
     "<article><h1>Head &amp; line</h1><p>First   <b>bold</b>\n text.<p>A &lt;tag&gt;<br>here<form>mail me</form><aside>aside</aside><ul><li>item</li></ul>"

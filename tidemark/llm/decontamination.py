@@ -84,9 +84,12 @@ class ItemMatcher:
         words = hash_words(pa.array(texts, pa.large_string()))
         self.words = [words.hashes[a:z] for a, z in zip(words.first[:-1], words.first[1:], strict=True)]
         self.shingles = [self._shingles(w) for w in self.words]
-        # what many items share says less about each of them
-        held = Counter(s for item in self.shingles for s in item)
+        # what many different items share says less about each of them
+        different = {w.tobytes(): item for w, item in zip(self.words, self.shingles, strict=True)}
+        held = Counter(s for item in different.values() for s in item)
         self.weight = {s: 1 / n for s, n in held.items()}
+        # A shingle that no item holds, as an edit makes them, weighs as much as the item's own do on average.
+        self.mean = [sum(self.weight[s] * n for s, n in item.items()) / item.total() for item in self.shingles]
         by_size: dict[int, list] = {}
         for i, w in enumerate(self.words):
             if len(w):
@@ -105,7 +108,7 @@ class ItemMatcher:
 
     def _similarity(self, item: int, window: np.ndarray) -> float:
         a, b = self.shingles[item], self._shingles(window)
-        weight = lambda s: self.weight.get(s, 1.0)
+        weight = lambda s: self.weight.get(s, self.mean[item])
         both = sum(weight(s) * min(n, b[s]) for s, n in a.items() if s in b)
         return both / (sum(weight(s) * n for s, n in a.items()) + sum(weight(s) * n for s, n in b.items()) - both)
 

@@ -80,6 +80,15 @@ def test_main_text(spark):
     assert extract_main_text(pages.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("wrapper", ["site no-sidebar", "layout right-sidebar", "share"])
+def test_a_wrapper_named_like_a_side_part_keeps_its_text(wrapper):
+    story, side = prose(1, 60), "<div class='sidebar'>" + prose(2, 20) + "</div>"
+    for inner in (f"<article><p>{story}</p></article>", f"<main><p>{story}</p></main>", f"<p>{story}</p>"):
+        assert main_text(f"<body><div class='{wrapper}'>{inner}{side}</div></body>", Weights()) == story
+    # longer comments beside an article stay out
+    assert main_text(f"<body><article>{story}</article><div class='comments'>{prose(3, 200)}</div></body>", Weights()) == story
+
+
 @pytest.mark.parametrize("runs", [0, 1, 2, 5, 13])
 def test_loser_tree_merges(runs):
     rng = random.Random(runs)

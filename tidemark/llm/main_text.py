@@ -13,7 +13,9 @@ from __future__ import annotations
 import html
 import re
 from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass, field
+from itertools import accumulate
 from math import log
 
 import pyarrow as pa
@@ -50,15 +52,27 @@ class Piece:
     never: bool = False
 
 
+@dataclass
+class Container:
+    """A container element, and the pieces [first, last) between its tags."""
+
+    name: str
+    label: str
+    named: bool
+    first: int
+    last: int
+
+
 def parse(page: str) -> list[Piece]:
     """Tags and texts in page order. ``where`` holds the containers open at a text."""
     out: list[Piece] = []
-    open_: list[tuple[str, str, bool]] = []
+    containers: list[Container] = []
+    open_: list[Container] = []
     at, end = 0, len(page)
 
     def text(a: int, b: int) -> None:
         if a < b:
-            out.append(Piece(text=page[a:b], where=tuple(x[1] for x in open_), never=any(x[2] for x in open_)))
+            out.append(Piece(text=page[a:b], where=tuple(x.label for x in open_)))
 
     while at < end:
         m = MARKUP.search(page, at)
@@ -73,7 +87,9 @@ def parse(page: str) -> list[Piece]:
         out.append(Piece(tag=name))
         if m[1]:
             for i in range(len(open_) - 1, -1, -1):
-                if open_[i][0] == name:
+                if open_[i].name == name:
+                    for closed in open_[i:]:
+                        closed.last = len(out) - 1
                     del open_[i:]
                     break
         elif name in RAW:
@@ -81,7 +97,45 @@ def parse(page: str) -> list[Piece]:
             at = close.end() if close else end
         elif name in CONTAINERS and not m[3].endswith("/"):
             named = " ".join(a or b or c for a, b, c in NAMES.findall(m[3]))
-            open_.append((name, f"{name} {named.lower()}".strip(), name in NEVER or bool(named and name not in ("article", "body", "main") and NEVER_NAMED.search(named))))
+            by_name = bool(named and name not in ("article", "body", "main") and NEVER_NAMED.search(named))
+            open_.append(Container(name, f"{name} {named.lower()}".strip(), by_name, len(out), -1))
+            containers.append(open_[-1])
+    for left_open in open_:
+        left_open.last = len(out)
+    _mark_never(out, containers)
+    return out
+
+
+def _mark_never(pieces: list[Piece], containers: list[Container]) -> None:
+    """Mark the texts that are never main text: those in elements of NEVER and
+    in containers named so. A name says nothing of a container that wraps the
+    page's longest article or main element, as in "layout right-sidebar", or
+    most of its words where no such element stands outside named containers."""
+    by_element = _spans(c for c in containers if c.name in NEVER)
+    named = [c for c in containers if c.named and c.name not in NEVER]
+    if named:
+        counts = [len(p.text.split()) for p in pieces]
+        for first, last in by_element:
+            counts[first:last] = [0] * (last - first)
+        words = [0, *accumulate(counts)]
+        size = lambda c: words[c.last] - words[c.first]
+        inside = lambda c, spans: any(a <= c.first and c.last <= z for a, z in spans)
+        main = [c for c in containers if c.name in ("article", "main") and size(c)]
+        longest = [max(some, key=size) for name in ("article", "main") if (some := [c for c in main if c.name == name])]
+        around = _spans(named)
+        most = words[-1] / 2 if all(inside(c, around) for c in main) else words[-1]
+        named = [c for c in named if size(c) <= most and not any(inside(x, [(c.first, c.last)]) for x in longest)]
+    for first, last in _spans([*named, *(c for c in containers if c.name in NEVER)]):
+        for piece in pieces[first:last]:
+            piece.never = not piece.tag
+
+
+def _spans(containers: Iterable[Container]) -> list[tuple[int, int]]:
+    """The outermost of the containers, as [first, last) in page order."""
+    out: list[tuple[int, int]] = []
+    for c in sorted(containers, key=lambda c: (c.first, -c.last)):
+        if not out or c.first >= out[-1][1]:
+            out.append((c.first, c.last))
     return out
 
 

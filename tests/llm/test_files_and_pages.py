@@ -89,6 +89,13 @@ def test_a_wrapper_named_like_a_side_part_keeps_its_text(wrapper):
     assert main_text(f"<body><article>{story}</article><div class='comments'>{prose(3, 200)}</div></body>", Weights()) == story
 
 
+@pytest.mark.parametrize("part", ["<nav>{}</nav>", "<div class='share'>{}</div>", "<select>{}</select>", "<svg></svg>{}"])
+def test_tags_of_left_out_parts_part_nothing(part):
+    inner = "<svg></svg>" * 120 if part.startswith("<svg") else "<option>x</option>" * 120
+    page = f"<article><h1>Short head</h1>{part.format(inner)}<p>{prose(1, 60)}</p>{part.format(inner)}<p>The end.</p></article>"
+    assert main_text(page, Weights()).split("\n") == ["Short head", prose(1, 60), "The end."]
+
+
 @pytest.mark.parametrize("runs", [0, 1, 2, 5, 13])
 def test_loser_tree_merges(runs):
     rng = random.Random(runs)

@@ -84,7 +84,7 @@ def parse(page: str) -> list[Piece]:
         if not m[2]:
             continue
         name = m[2].lower()
-        out.append(Piece(tag=name))
+        out.append(Piece(tag=name, never=name in RAW))
         if m[1]:
             for i in range(len(open_) - 1, -1, -1):
                 if open_[i].name == name:
@@ -107,8 +107,8 @@ def parse(page: str) -> list[Piece]:
 
 
 def _mark_never(pieces: list[Piece], containers: list[Container]) -> None:
-    """Mark the texts that are never main text: those in elements of NEVER and
-    in containers named so. A name says nothing of a container that wraps the
+    """Mark what is never main text, tags included: elements of NEVER and
+    containers named so. A name says nothing of a container that wraps the
     page's longest article or main element, as in "layout right-sidebar", or
     most of its words where no such element stands outside named containers."""
     by_element = _spans(c for c in containers if c.name in NEVER)
@@ -126,8 +126,8 @@ def _mark_never(pieces: list[Piece], containers: list[Container]) -> None:
         most = words[-1] / 2 if all(inside(c, around) for c in main) else words[-1]
         named = [c for c in named if size(c) <= most and not any(inside(x, [(c.first, c.last)]) for x in longest)]
     for first, last in _spans([*named, *(c for c in containers if c.name in NEVER)]):
-        for piece in pieces[first:last]:
-            piece.never = not piece.tag
+        for piece in pieces[first - 1 : last + 1]:
+            piece.never = True
 
 
 def _spans(containers: Iterable[Container]) -> list[tuple[int, int]]:
@@ -147,10 +147,10 @@ class Weights:
     tags: dict[str, float] = field(default_factory=dict)
 
     def of(self, piece: Piece) -> float:
-        if piece.tag:
-            return self.tags.get(piece.tag, -0.1)
         if piece.never:  # left out in any case, so it parts nothing
             return 0.0
+        if piece.tag:
+            return self.tags.get(piece.tag, -0.1)
         return len(piece.text.split()) * min((self.containers.get(c, 1.0) for c in piece.where), default=1.0)
 
 

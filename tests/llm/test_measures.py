@@ -33,6 +33,12 @@ def test_measures_match_plain_python(spark):
     assert got == Counter((t, *measures(t)) for t in [*TEXTS, "a b", "a b"])
 
 
+def test_windows_with_partly_equal_hashes_are_not_repeated(spark):
+    # the 64-bit hashes of "599341 b c" and "2279309 b c" have equal upper halves
+    text = "599341 b c one 2279309 b c two r s t r s t"
+    assert text_measures(documents(spark, [(1, text)])).first()["n_repeat_words"] == 6 == measures(text)[-1]
+
+
 def test_learned_rules_reject_what_the_labels_mark(spark):
     rows = [(i, prose(i, 90) if i % 3 else prose(i, 90).replace(" ", "$$$ ")) for i in range(240)]
     docs = documents(spark, rows)

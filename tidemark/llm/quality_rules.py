@@ -26,8 +26,6 @@ FEATURES = {
 }
 # Too short, or mostly repetition.
 BASE = "n_words < 50 or 100 * n_repeat_words > 50 * n_words"
-# The position of a word in its text fills the low bits of a three-word key.
-POSITION = (1 << 24) - 1
 
 Condition = tuple[str, str, float]
 
@@ -56,17 +54,13 @@ def _count_repeated(df: DataFrame) -> DataFrame:
     df = df.withColumn("_windows", pair("_windows", lambda a, b: F.xxhash64(a, b, F.lit(1))))
     # (word 1, word 2) with (word 2, word 3) stands for the three words; the last two pairs are incomplete
     df = df.withColumn("_windows", F.slice(pair("_windows", lambda a, b: F.xxhash64(a, b)), 1, F.greatest(F.size("_words") - 2, F.lit(0))))
-    key = F.transform("_windows", lambda x, i: x.bitwiseAND(F.lit(~POSITION)).bitwiseOR(i.cast("long")))
+    key = F.transform("_windows", lambda x, i: F.struct(x.alias("window"), i.cast("long").alias("at")))
     some = F.size(F.array_distinct("_windows")) < F.size("_windows")
-    df = df.withColumn("_keys", F.when(some, F.sort_array(key)).otherwise(F.array().cast("array<long>")))
-    equal = lambda a, b: F.when(a.bitwiseXOR(b).bitwiseAND(F.lit(~POSITION)) == 0, F.array(a, b))
+    df = df.withColumn("_keys", F.when(some, F.sort_array(key)).otherwise(F.array().cast("array<struct<window:bigint,at:bigint>>")))
+    equal = lambda a, b: F.when(a["window"] == b["window"], F.array(a["at"], b["at"]))
     repeated = F.array_distinct(F.flatten(F.filter(pair("_keys", equal), lambda x: x.isNotNull())))
-
-    def words(x: Column) -> Column:
-        at = x.bitwiseAND(F.lit(POSITION))
-        return F.array(at, at + 1, at + 2)
-
-    return df.withColumn("n_repeat_words", F.size(F.array_distinct(F.flatten(F.transform(repeated, words)))).cast("long"))
+    words = F.flatten(F.transform(repeated, lambda at: F.array(at, at + 1, at + 2)))
+    return df.withColumn("n_repeat_words", F.size(F.array_distinct(words)).cast("long"))
 
 
 def feature(name: str) -> Column:

@@ -166,3 +166,19 @@ def test_rows_later_than_promised_are_kept_aside(spark, streamed):
     assert same(load.history(), closed)
     rows = spark.read.parquet(os.path.join(root, "held", "rows"))
     assert rows.where("kind = 'late' AND customer_id = 7").count() == 1
+
+
+def test_late_rows_redo_their_hours(spark, scratch_dir):
+    base = spark.createDataFrame(BASE, HISTORY_SCHEMA)
+    log = spark.createDataFrame([x for x in log_rows() if x[0] in (1, 3, 12)], LOG_SCHEMA)
+    # Made-up rows: key 1 moves between two folded hours, key 7 is new.
+    stray = spark.createDataFrame([
+        change(99, t(1, 3, 30), t(9, 0), 1, person("Ann", "Cove"), t(1, 1, 5), "DELETE", True),
+        change(99, t(1, 3, 30), t(9, 0), 1, person("Ann", "Hull"), t(1, 3, 30), "INSERT", True),
+        change(98, t(1, 3, 10), t(9, 0), 7, person("Gus", "Gore"), t(1, 3, 10), "INSERT", False),
+    ], LOG_SCHEMA)
+    load = HourlyHistoryLoad(scratch_dir, CUSTOMER, base)
+    load.step(0, log)
+    load.close()
+    load.step(load.store.committed()[-1], stray)
+    assert same(load.close(), hour_by_hour(spark, base, log.union(stray)))

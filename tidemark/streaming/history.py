@@ -24,6 +24,9 @@ Layout under ``root``::
     tables/history/batch=<n>   history after the hours folded by batch n
     tables/_commits/batch=<n>  the last hour folded, written last
 
+Rows for hours already folded wait until ``redo_late`` (which ``close`` calls)
+folds those hours again, from the history before them, for the keys concerned.
+
 A replayed micro-batch rewrites the same folders from the same prior state,
 so a restart on the same checkpoint neither loses nor repeats an hour.
 """
@@ -128,14 +131,16 @@ class HourlyHistoryLoad:
             self.held.path("rows", batch))
         position = None if stats["position"] is None else _text(stats["position"])
         hours = [_text(h) for h in stats["hours"] or [] if through is None or _text(h) > through]
-        self.held.commit(batch, {"batch": batch, "position": position, "hours": hours})
+        late_hours = [_text(h) for h in stats["hours"] or [] if through is not None and _text(h) <= through]
+        self.held.commit(batch, {"batch": batch, "position": position, "hours": hours, "late": late_hours})
 
     def close(self) -> DataFrame:
-        """The log is complete: fold every hour still held."""
+        """The log is complete: fold every hour still held, and those that late rows affect again."""
         done = self.store.committed()
         held = self.held.committed()
         batch = max(done[-1] if done else 0, held[-1] if held else 0) + 1
         self.fold(batch, close=True)
+        self.redo_late(batch + 1)
         return self.history()
 
     # -- folding -----------------------------------------------------------
@@ -168,6 +173,35 @@ class HourlyHistoryLoad:
         self.store.write("history", batch, after)
         self.store.commit(batch, {"batch": batch, "through": last, "hours": len(sealed)})
 
+    def redo_late(self, batch: int) -> None:
+        """Fold the hours that late rows affect again, as ``batch``. Only keys
+        with late rows change. They start from the newest history that lacks
+        no late row of its own hours."""
+        held = self.held.markers()
+        done = {b: m for b, m in sorted(self.store.markers().items()) if b < batch}
+        late = {b: m["late"] for b, m in held.items() if m.get("late")}
+        redone, start, since = 0, None, None
+        for b, m in done.items():
+            redone = max(redone, m.get("redone", 0))
+            if all(h > m["through"] for x, hours in late.items() if x > redone for h in hours):
+                start, since = b, m["through"]
+        waiting = [b for b in late if b > redone]
+        if not waiting:
+            return
+        keys = list(self.dim.keys)
+        prev, through = self._folded_before(batch)
+        read = self.base_history.sparkSession.read
+        touched = read.parquet(*(f"{self.held.path('rows', b)}/kind=late" for b in waiting)).select(*keys).distinct()
+        sources = [f"{self.held.path('rows', b)}/kind=log" for b, m in held.items() if m.get("hours")]
+        log = read.parquet(*sources, *(f"{self.held.path('rows', b)}/kind=late" for b in late))
+        log = log.where(F.col(HOUR) <= ts_literal(through)).join(touched, keys, "left_semi")
+        if since is not None:
+            log = log.where(F.col(HOUR) > ts_literal(since))
+        again = self._fold_rounds(batch, self._state(start).join(touched, keys, "left_semi"), log)
+        rest = self._state(prev).join(touched, keys, "left_anti")
+        self.store.write("history", batch, rest.unionByName(again))
+        self.store.commit(batch, {"batch": batch, "through": through, "redone": max(waiting)})
+
     def _fold_rounds(self, batch: int, history: DataFrame, log: DataFrame) -> DataFrame:
         dim = self.dim
         keys = list(dim.keys)

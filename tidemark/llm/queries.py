@@ -11,20 +11,22 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import (
     decontamination,
+    infill,
     main_text,
     mixing,
     near_duplicates,
+    phrases,
     quality_rules,
     repeated_strings,
     secret_scan,
     sentence_spans,
+    spot_signatures,
     token_store,
     web_archive,
 )
 from tidemark.llm.workspace import new_folder, stored
 
 
-
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
@@ -92,3 +94,27 @@ def repeated_sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without repeated strings of 200 bytes."""
     return repeated_strings.remove_repeated_strings(_table(spark, tables_dir, "documents")).drop("kept")
+
+
+def infilling_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document rearranged for filling in its middle, and of the text rebuilt from that."""
+    cut = infill.fill_in_middle(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return cut.select(
+        "doc_id",
+        F.col("n_tokens").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infill.restored_text(F.col("form"), F.col("output")), 256).alias("restored_sha256"),
+    )
+
+
+def fixed_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most firmly bound phrases of each language."""
+    return phrases.mine_phrases(_table(spark, tables_dir, "documents"))
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's fingerprint, and its likeness to an edited copy and to the next document."""
+    return spot_signatures.compare_with_edits(_table(spark, tables_dir, "documents"))

@@ -92,6 +92,11 @@ def hash_words(texts: pa.Array) -> Words:
     last = cut[cut > 0] - 1
     ends[last] = inside[last]
     starts, stops = np.flatnonzero(begins), np.flatnonzero(ends) + 1
+    return Words(hash_slices(data, starts, stops), np.searchsorted(starts, offsets).astype(np.int64))
+
+
+def hash_slices(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """Hash of each slice data[start:stop]. Slices are ascending and don't overlap."""
     hashes = np.empty(len(starts), dtype=np.uint64)
     i = 0
     while i < len(starts):
@@ -107,7 +112,7 @@ def hash_words(texts: pa.Array) -> Words:
             a, b = starts[i:j] - at, stops[i:j] - at
             hashes[i:j] = (total[b] - total[a]) * _INVERSE[a]
         i = j
-    return Words(mix(hashes), np.searchsorted(starts, offsets).astype(np.int64))
+    return mix(hashes)
 
 
 def _fold(piece: np.ndarray) -> np.uint64:

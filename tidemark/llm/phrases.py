@@ -32,7 +32,7 @@ from tidemark.llm.workspace import stored
 TABLE_BITS = 24
 GROUP_BITS = 12
 # Suffixes in a group. A part holds one suffix at a time, so this evens out tasks rather than limiting memory.
-GROUP_SUFFIXES = 1_000_000
+GROUP_SUFFIXES = 200_000
 # Different suffixes that a task gathers before it hands them on.
 SUFFIXES_AT_ONCE = 400_000
 
@@ -262,8 +262,9 @@ def phrase_counts(docs: DataFrame, lang_col: str = "lang", text_col: str = "text
     words = _count_places(rows, None, least)
     pairs = _count_places(rows, words, least)
     suffixes = _suffixes(rows, words, pairs, most_words)
-    parts = suffixes.repartition("part").sortWithinPartitions("lang", F.split("phrase", " "))
-    nodes = stored(parts.mapInArrow(lambda batches: _tree_counts(batches, least), "lang string, phrase string, words int, n long, whole boolean"), "phrase-nodes")
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = suffixes.withColumn("path", F.split("phrase", " ")).repartition(tasks, "part").sortWithinPartitions("lang", "path").drop("path")
+    nodes = stored(ordered.mapInArrow(lambda batches: _tree_counts(batches, least), "lang string, phrase string, words int, n long, whole boolean"), "phrase-nodes")
     spread = nodes.where("not whole").groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("words") == 0))
     return nodes.where("whole").drop("whole").unionByName(spread)
 

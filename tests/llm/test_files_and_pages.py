@@ -6,17 +6,20 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import time
 import zlib
 
 import numpy as np
 import pytest
 
 from tests.llm.corpus import documents, edited, prose
+from tidemark.llm import decontamination
 from tidemark.llm.decontamination import drop_leaked, find_leaks
 from tidemark.llm.key_index import KeyIndex
 from tidemark.llm.main_text import Weights, extract_main_text, main_text
 from tidemark.llm.queries import write_and_read_tokens
 from tidemark.llm.web_archive import LoserTree, capture_history, url_key, write_archives
+from tidemark.llm.workspace import new_folder
 
 
 def test_key_index_finds_its_keys_and_no_others():
@@ -53,6 +56,17 @@ def test_leaks_are_found_with_edits(spark):
     assert find_leaks(docs, items.limit(0)).count() == 0 == find_leaks(docs.limit(0), items).count()
 
 
+def test_leaks_do_not_depend_on_the_size_of_blocks(spark, monkeypatch):
+    passage = prose(20, 50)
+    items = spark.createDataFrame([(i, f"{passage} {prose(30 + i, 9)}") for i in range(5)], "item_id long, text string")
+    docs = documents(spark, [(1, f"{prose(3, 40)} {passage} {prose(32, 9)}"), (2, prose(7, 200) * 40)])
+    leaks = []
+    for block in (20_000, 2, 1):
+        monkeypatch.setattr(decontamination, "ITEMS_AT_ONCE", block)
+        leaks.append(sorted(map(tuple, find_leaks(docs, items).collect())))
+    assert leaks[0] == leaks[1] == leaks[2] and (1, 2) in {r[:2] for r in leaks[0]}
+
+
 def test_edited_copies_of_repeated_and_related_items_are_found(spark):
     passage = prose(20, 50)
     texts = [prose(1, 59)] * 5 + [f"{passage} {prose(30 + i, 9)}" for i in range(5)]
@@ -118,3 +132,19 @@ def test_archives_round_trip_in_order(spark, scratch_dir):
     keys = [r["url_key"] for r in sorted(got, key=lambda r: (r["range"], r["place"]))]
     assert keys == sorted(keys) and max(r["range"] for r in got) > 2
     assert url_key("https://www.Example.com/a?b=1#c") == "com,example)/a?b=1"
+
+
+def test_odd_hosts_and_repeated_or_missing_ids_reach_the_index(spark):
+    pages = spark.createDataFrame([(1, "http://a b/x", "p" * 200), (2, "http://a\xa0b c/ y", None), (3, None, "p" * 200), (3, "http://a b/x", "")], "page_id long, url string, html string")
+    folder = new_folder(spark, "archives")
+    got = capture_history(write_archives(pages, folder), folder).collect()
+    assert sorted((r["page_id"], r["payload_bytes"], r["record_type"]) for r in got) == [(1, 200, "response"), (2, 0, "response"), (3, 0, "response"), (3, 200, "revisit")]
+    assert all(" " not in r["url_key"] for r in got)
+
+
+def test_cells_and_divisions_without_end_tags():
+    cells = "<table>" + "".join(f"<td class=c{i}>word {i}" for i in range(20_000)) + "</table>"
+    started = time.process_time()
+    assert main_text(f"<body>{cells}<article>{prose(1, 50)}</article>", Weights()).endswith(prose(1, 50))
+    assert main_text("<div id=x>" * 20_000 + prose(2, 50), Weights()) == prose(2, 50)
+    assert time.process_time() - started < 20

@@ -98,3 +98,10 @@ def test_mixture_reads_every_row_and_meets_its_weights(spark):
     by_source = Counter(r["source"] for r in mixed if r["text"])
     assert by_source["big"] == 3600 and 390 <= by_source["small"] <= 400 and 390 <= by_source[None] <= 400
     assert mixing.mix_sources(docs.limit(0)).count() == 0
+
+
+def test_long_paths_are_no_secrets(spark):
+    path = "a" + "/b1" * 350_000
+    rows = find_secrets(documents(spark, [(1, path), (2, path[:30_001] + "=="), (3, None)])).orderBy("doc_id").collect()
+    assert [r["spans"] for r in rows][::2] == ["", ""] and len(rows) == 3
+    assert find_secrets(documents(spark, [])).count() == 0

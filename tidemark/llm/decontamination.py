@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.words import Words, hash_words, text_blocks
+from tidemark.llm.words import Words, chain, hash_words, shingles, text_blocks
+from tidemark.llm.workspace import stored
 
 SHINGLE_WORDS = 5
 RADIUS = 7
@@ -77,19 +78,19 @@ class _Tables:
 
 
 class ItemMatcher:
-    """Finds the items, given as texts, in blocks of documents."""
+    """Finds the items, given as texts, in blocks of documents. ``shared`` says
+    for each item how many different items hold one of its shingles, where more
+    than this one do."""
 
-    def __init__(self, texts: list[str], similarity: float):
+    def __init__(self, texts: list[str], shared: list[dict[int, int]], similarity: float):
         self.similarity = similarity
         words = hash_words(pa.array(texts, pa.large_string()))
         self.words = [words.hashes[a:z] for a, z in zip(words.first[:-1], words.first[1:], strict=True)]
         self.shingles = [self._shingles(w) for w in self.words]
         # what many different items share says less about each of them
-        different = {w.tobytes(): item for w, item in zip(self.words, self.shingles, strict=True)}
-        held = Counter(s for item in different.values() for s in item)
-        self.weight = {s: 1 / n for s, n in held.items()}
-        # A shingle that no item holds, as an edit makes them, weighs as much as the item's own do on average.
-        self.mean = [sum(self.weight[s] * n for s, n in item.items()) / item.total() for item in self.shingles]
+        self.weight = [{s: 1 / n for s, n in held.items()} for held in shared]
+        # A shingle that the item doesn't hold, as an edit makes them, weighs as much as its own do on average.
+        self.mean = [sum(self.weight[i].get(s, 1.0) * n for s, n in item.items()) / max(1, item.total()) for i, item in enumerate(self.shingles)]
         by_size: dict[int, list] = {}
         for i, w in enumerate(self.words):
             if len(w):
@@ -102,15 +103,15 @@ class ItemMatcher:
 
     @staticmethod
     def _shingles(words: np.ndarray) -> Counter:
-        """Runs of five words with their counts; a shorter text is one run."""
-        w = words.tolist()
-        return Counter(tuple(w[i : i + SHINGLE_WORDS]) for i in range(max(1, len(w) - SHINGLE_WORDS + 1)))
+        """Hashes of the runs of five words with their counts; a shorter text is one run."""
+        return Counter(shingles(Words(words, np.array([0, len(words)])), SHINGLE_WORDS)[2].view(np.int64).tolist())
 
     def _similarity(self, item: int, window: np.ndarray) -> float:
         a, b = self.shingles[item], self._shingles(window)
-        weight = lambda s: self.weight.get(s, self.mean[item])
-        both = sum(weight(s) * min(n, b[s]) for s, n in a.items() if s in b)
-        return both / (sum(weight(s) * n for s, n in a.items()) + sum(weight(s) * n for s, n in b.items()) - both)
+        weight, mean = self.weight[item], self.mean[item]
+        both = sum(weight.get(s, 1.0) * min(n, b[s]) for s, n in a.items() if s in b)
+        other = sum((weight.get(s, 1.0) if s in a else mean) * n for s, n in b.items())
+        return both / (mean * a.total() + other - both)
 
     def find(self, words: Words) -> list[tuple[int, int, float, int]]:
         """(text, item, similarity, first word) of each item in each text, at the place where it is most similar."""
@@ -131,17 +132,39 @@ class ItemMatcher:
         return [(t, i, s, int(-at - words.first[t])) for (t, i), (s, at) in sorted(best.items())]
 
 
+def _with_shared_shingles(items: DataFrame, item_col: str, text_col: str) -> DataFrame:
+    """(item, text, shared): ``shared`` lists the shingles of an item that
+    other items hold as well, with the number of different items."""
+    kind = items.schema[item_col].dataType.simpleString()
+
+    def cut(batches):
+        for batch in batches:
+            for row, texts in text_blocks(batch.column(1)):
+                words = hash_words(texts)
+                text, _, found = shingles(words, SHINGLE_WORDS)
+                content = pa.array(chain(words.hashes, words.first[:-1], words.first[1:]).view(np.int64))
+                held = pa.ListArray.from_arrays(pa.array(np.searchsorted(text, np.arange(len(texts) + 1)), pa.int32()), pa.array(found.view(np.int64)))
+                yield pa.RecordBatch.from_arrays([*batch.slice(row, len(texts)).columns, content, held], ["item", "text", "content", "held"])
+
+    rows = items.select(F.col(item_col).alias("item"), F.col(text_col).alias("text")).where("text is not null")
+    rows = stored(rows.mapInArrow(cut, f"item {kind}, text string, content long, held array<long>"), "items")
+    held = rows.select("content", F.explode("held").alias("shingle")).distinct()
+    often = held.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    shared = held.join(often, "shingle").groupBy("content").agg(F.collect_list(F.struct("shingle", "n")).alias("shared"))
+    return rows.join(shared, "content", "left").select("item", "text", "shared")
+
+
 def _matchers(items: DataFrame, item_col: str, text_col: str, similarity: float):
     """A matcher, and the item ids, for each block of items."""
-    rows = items.select(item_col, text_col).where(F.col(text_col).isNotNull()).toLocalIterator()
-    block = []
+    rows, block = _with_shared_shingles(items, item_col, text_col).toLocalIterator(), []
+    matcher = lambda: ([r["item"] for r in block], ItemMatcher([r["text"] for r in block], [dict(r["shared"] or []) for r in block], similarity))
     for row in rows:
         block.append(row)
         if len(block) == ITEMS_AT_ONCE:
-            yield [r[0] for r in block], ItemMatcher([r[1] for r in block], similarity)
+            yield matcher()
             block = []
     if block:
-        yield [r[0] for r in block], ItemMatcher([r[1] for r in block], similarity)
+        yield matcher()
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", item_col: str = "item_id", text_col: str = "text", similarity: float = 0.8) -> DataFrame:

@@ -30,6 +30,8 @@ RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template",
 # Elements that never hold main text.
 NEVER = RAW | {"nav", "aside", "footer", "form", "button", "select", "menu", "dialog", "head"}
 CONTAINERS = NEVER | {"article", "main", "section", "div", "header", "body", "table", "td"}
+# Containers nested deeper than this are taken as following each other, as browsers do.
+DEEPEST = 512
 # Words in class, id or role that say the same of any container.
 NEVER_NAMED = re.compile(
     r"(?i)(?:^|[\s_-])(ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|comments?|disqus|sidebar|menu|nav\w*|breadcrumbs?|"
@@ -61,10 +63,12 @@ class Container:
     named: bool
     first: int
     last: int
+    where: tuple[str, ...]
 
 
 def parse(page: str) -> list[Piece]:
-    """Tags and texts in page order. ``where`` holds the containers open at a text."""
+    """Tags and texts in page order. ``where`` holds the different containers open
+    at a text. A cell ends the cell before it, with or without an end tag."""
     out: list[Piece] = []
     containers: list[Container] = []
     open_: list[Container] = []
@@ -72,7 +76,13 @@ def parse(page: str) -> list[Piece]:
 
     def text(a: int, b: int) -> None:
         if a < b:
-            out.append(Piece(text=page[a:b], where=tuple(x.label for x in open_)))
+            out.append(Piece(text=page[a:b], where=open_[-1].where if open_ else ()))
+
+    def leave(i: int) -> None:
+        """End all open containers from the i-th on, ahead of the latest tag."""
+        for closed in open_[i:]:
+            closed.last = len(out) - 1
+        del open_[i:]
 
     while at < end:
         m = MARKUP.search(page, at)
@@ -88,9 +98,7 @@ def parse(page: str) -> list[Piece]:
         if m[1]:
             for i in range(len(open_) - 1, -1, -1):
                 if open_[i].name == name:
-                    for closed in open_[i:]:
-                        closed.last = len(out) - 1
-                    del open_[i:]
+                    leave(i)
                     break
         elif name in RAW:
             close = re.compile(rf"</{name}\b[^>]*>", re.I).search(page, at)
@@ -98,7 +106,14 @@ def parse(page: str) -> list[Piece]:
         elif name in CONTAINERS and not m[3].endswith("/"):
             named = " ".join(a or b or c for a, b, c in NAMES.findall(m[3]))
             by_name = bool(named and name not in ("article", "body", "main") and NEVER_NAMED.search(named))
-            open_.append(Container(name, f"{name} {named.lower()}".strip(), by_name, len(out), -1))
+            if name == "td":
+                inner = next((i for i in range(len(open_) - 1, -1, -1) if open_[i].name in ("td", "table")), None)
+                if inner is not None and open_[inner].name == "td":
+                    leave(inner)
+            if len(open_) == DEEPEST:
+                leave(DEEPEST - 1)
+            label, where = f"{name} {named.lower()}".strip(), open_[-1].where if open_ else ()
+            open_.append(Container(name, label, by_name, len(out), -1, where if label in where else (*where, label)))
             containers.append(open_[-1])
     for left_open in open_:
         left_open.last = len(out)

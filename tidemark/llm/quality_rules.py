@@ -73,7 +73,8 @@ def labelled_statistics(docs: DataFrame, labels: DataFrame, rows: int, cuts: int
     most ``rows`` of them, taken by a hash of the id, are looked up."""
     picked = labels.where("doc_id is not null and quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     picked = picked.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    found = text_measures(docs.select("doc_id", "text").join(picked, "doc_id"))
+    # at most ``rows`` ids and labels, so every task can hold them and the texts stay where they are
+    found = text_measures(docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id"))
     # persisted before the filter, which Spark would else compute from the texts a second time
     found = found.select("quality", F.expr(BASE).alias("failed"), F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(3)).alias("part"), *(feature(n).alias(n) for n in FEATURES)).persist()
     judged = found.where("not failed")
@@ -158,6 +159,6 @@ def drop_low_quality(docs: DataFrame, labels: DataFrame, labelled_rows: int = 20
     """``docs`` without the rows that ``judge_quality`` rejects; all columns stay."""
     # The row number holds the filter above the measures; below them, Spark would work each out again and again.
     rules = learn_rules(*labelled_statistics(docs, labels, labelled_rows))
-    rows = docs.select("text", F.struct(*docs.columns).alias("_document"))
-    judged = _judge(rows, rules).withColumn("_row", F.monotonically_increasing_id())
-    return judged.where("kept and _row >= 0").select("_document.*")
+    rest = F.struct(F.lit(0).alias("_"), *(c for c in docs.columns if c != "text"))
+    judged = _judge(docs.select("text", rest.alias("_document")), rules).withColumn("_row", F.monotonically_increasing_id())
+    return judged.where("kept and _row >= 0").select(*(c if c == "text" else F.col("_document")[c].alias(c) for c in docs.columns))

@@ -22,7 +22,7 @@ WINDOW = 20
 # Bits per character that a window must reach, by the class of the whole candidate.
 HEX_BITS, ALNUM_BITS, BASE64_BITS = 3.0, 3.6, 3.8
 # Candidates that are no secrets: placeholders, UUIDs, paths and plain numbers with separators.
-ALLOWED = r"(?i)(example|sample|dummy|placeholder|changeme|xxxx|your[_-])|^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$|^[0-9+/_=-]+$|^[a-z]+([/_-]+[a-z0-9]{1,12})+$"
+ALLOWED = r"(?i)(example|sample|dummy|placeholder|changeme|xxxx|your[_-])|^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$|^[0-9+/_=-]+$|^[a-z]++(?:[/_-]++[a-z0-9]{1,12}+)++$"
 
 _SPAN = "array<struct<start:long,rank:int,end:long,value:string>>"
 
@@ -52,18 +52,21 @@ def _term(count: Column) -> Column:
 def window_entropy(value: Column) -> Column:
     """Highest Shannon entropy (bits per character) of any WINDOW characters
     in a row. Each step takes one character out of the counts and one in, so
-    only the terms of these two characters change."""
+    only the terms of these two characters change. ``value`` is ASCII."""
     count = lambda window, char: F.length(window) - F.length(F.replace(window, char, F.lit("")))
+    # of bytes, as Spark finds a place in them without counting from the start
+    part = lambda at, size: F.substr(value.cast("binary"), at, F.lit(size)).cast("string")
     first = F.substring(value, 1, WINDOW)
     chars = F.array_distinct(F.split(first, ""))
     total = F.aggregate(chars, F.lit(0.0), lambda s, c: s + F.when(c == "", 0.0).otherwise(_term(count(first, c))))
 
+    # what one more of a character adds to the sum, by how many there are; a table, as Spark works out repeated terms anew
+    added = F.array(*(F.lit((n + 1) * log2(n + 1) - (n * log2(n) if n else 0.0)) for n in range(WINDOW)))
+
     def step(state: Column, i: Column) -> Column:
-        window = F.substr(value, i, F.lit(WINDOW))
-        out, into = F.substr(value, i, F.lit(1)), F.substr(value, i + WINDOW, F.lit(1))
-        rest = F.substr(window, F.lit(2), F.lit(WINDOW - 1))
-        a, b = count(rest, out), count(rest, into)
-        now = state["sum"] - _term(a + 1) + _term(a) - _term(b) + _term(b + 1)
+        rest = part(i + 1, WINDOW - 1)
+        more = lambda char: F.get(added, WINDOW - 1 - F.length(F.replace(rest, char, F.lit(""))))
+        now = state["sum"] - more(part(i, 1)) + more(part(i + WINDOW, 1))
         return F.struct(now.alias("sum"), F.least(state["least"], now).alias("least"))
 
     steps = F.when(F.length(value) > WINDOW, F.sequence(F.lit(1), F.length(value) - WINDOW)).otherwise(F.array().cast("array<int>"))

@@ -39,7 +39,8 @@ def url_key(url: str | None) -> str:
     a site, and the captures of a page, sort side by side."""
     try:
         parts = urlsplit((url or "").strip())
-        host = (parts.hostname or "").removeprefix("www.")
+        # white space would part the fields of an index line
+        host = re.sub(r"\s", lambda m: quote(m[0]), (parts.hostname or "").removeprefix("www."))
     except ValueError:
         return quote(url or "", safe="/:?&=")
     path = quote(parts.path or "/", safe="/%:@!$&'()*+,;=~-._")

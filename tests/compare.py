@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = (
     "customer_raw", "raw_lines", "landing_files", "customer_current", "customer_history",
-    "customer_changes", "purchases", "task_runs",
+    "customer_changes", "purchases", "task_runs", "late_changes",
 )
 
 

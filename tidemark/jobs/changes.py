@@ -9,9 +9,12 @@ from tidemark.functions.compare import all_not_null
 from tidemark.functions.timefn import DEFAULT_AT, ts_literal
 from tidemark.jobs import current as type1
 from tidemark.operators import changes as C
+from tidemark.operators.dml import EditedTable
 from tidemark.operators.dml import delete_where as _delete_where
 from tidemark.operators.dml import insert_rows as _insert_rows
 from tidemark.operators.dml import update_where as _update_where
+from tidemark.plans.loads import EditLoad, TableCopy
+from tidemark.plans.store import TableStore, shared_root
 from tidemark.sources.tables import read_table
 from tidemark.spec import ACTION, CUSTOMER, IS_UPDATE
 
@@ -108,3 +111,28 @@ def update_where(spark: SparkSession, tables_dir: str, at: str = DEFAULT_AT, sta
 def delete_where(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delete rows whose email lacks an '@'; a NULL email keeps its row."""
     return _delete_where(_current(spark, tables_dir), ~F.col("email").contains("@"))
+
+
+def hand_edits(spark: SparkSession, tables_dir: str, at: str = DEFAULT_AT) -> EditedTable:
+    """The current table after three statements in turn: the insert, the
+    update and the delete of the jobs above."""
+    log, now = _log(spark, tables_dir), ts_literal(at)
+    rows = log.where((F.col(ACTION) == "INSERT") & ~F.col(IS_UPDATE)).select(*DIM.keys, *DIM.attributes)
+    edited = EditedTable.of(_current(spark, tables_dir), DIM).insert(rows, now)
+    return edited.update(F.col("state").isNull(), {"state": F.lit("UNKNOWN")}, now).delete(~F.col("email").contains("@"))
+
+
+def hand_edit_changes(spark: SparkSession, tables_dir: str, at: str = DEFAULT_AT) -> DataFrame:
+    """Edit the current table by direct statements and return the change rows.
+    The new table, the change rows and the history that they give are written
+    under one batch."""
+    edits = hand_edits(spark, tables_dir, at)
+    load = EditLoad(TableStore(spark, shared_root(spark, "hand_edits")), DIM, read_table(spark, tables_dir, "customer_history"))
+    return load.run(1, edits, ts_literal(at))
+
+
+def current_from_change_log(spark: SparkSession, tables_dir: str, t: str = DEFAULT_AT) -> DataFrame:
+    """The current table brought up to ``t`` from the change log, late rows included."""
+    log = _log(spark, tables_dir).unionByName(read_table(spark, tables_dir, "late_changes"))
+    copy = TableCopy(TableStore(spark, shared_root(spark, "current_from_change_log")), DIM, _current(spark, tables_dir))
+    return copy.advance(1, log.where(F.col("commit_ts") <= ts_literal(t)))

@@ -226,3 +226,9 @@ def current_from_history(spark: SparkSession, tables_dir: str) -> DataFrame:
         .when((F.col("_tm_n") == 1) & F.col("_tm_rebuilt").eqNullSafe(F.col("_tm_stored")), "same").otherwise("different")
     )
     return both.select(*DIM.keys, *values, status.alias("status"))
+
+
+def history_repair(spark: SparkSession, tables_dir: str, at: str = DEFAULT_AT) -> DataFrame:
+    """The history as one chain of versions per customer without overlaps; the
+    current table decides which version is open."""
+    return H.repaired_history(_history(spark, tables_dir), _current(spark, tables_dir), DIM, ts_literal(at))

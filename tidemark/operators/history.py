@@ -148,10 +148,11 @@ def _late_versions(feed: DataFrame, history: DataFrame, dim: Dimension, at: Colu
     return late.where(failed).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in like.schema))
 
 
-def apply_change_set(history: DataFrame, changes: DataFrame, dim: Dimension) -> DataFrame:
+def apply_change_set(history: DataFrame, changes: DataFrame, dim: Dimension, effect: str | None = None) -> DataFrame:
     """Type 2 apply.  A history row named by a ``U`` or ``D`` row (equal,
     non-NULL key and start) takes its end and is closed; an ``I`` row naming
     no existing version is inserted; all other rows stay, repeats included.
+    ``effect`` names a column to add: closed, opened or kept.
     """
     on = [*dim.keys, dim.start]
     closes = (
@@ -165,11 +166,37 @@ def apply_change_set(history: DataFrame, changes: DataFrame, dim: Dimension) ->
         *dim.keys, *dim.attributes, F.col(dim.start),
         F.when(hit, F.col("_tm_close")).otherwise(F.col(dim.end)).alias(dim.end),
         F.when(hit, F.lit(False)).otherwise(F.col(dim.current_flag)).alias(dim.current_flag),
+        *([F.when(hit, "closed").otherwise("kept").alias(effect)] if effect else []),
     )
     inserts = changes.where(F.col("dml_type") == "I").join(
         history.select(*on).where(all_not_null(on)), on, "left_anti"
     )
-    return kept.unionByName(inserts.select(*dim.history_columns))
+    return kept.unionByName(inserts.select(*dim.history_columns, *([F.lit("opened").alias(effect)] if effect else [])))
+
+
+def repaired_history(history: DataFrame, current: DataFrame, dim: Dimension, at: Column) -> DataFrame:
+    """One chain of versions per key, without overlaps.
+
+    The key's newest ``current`` row is its last, open version, and versions
+    that start at its stamp or later are dropped. A key without a current row
+    has its last open version closed at ``at``. Of versions with equal starts the
+    greatest by end, then attributes, stays, and each ends no later than the next
+    begins. Rows without a key, start or stamp are left out."""
+    known = history.where(all_not_null([*dim.keys, dim.start]))
+    end = F.when(F.col(dim.end) > F.col(dim.start), F.col(dim.end)).otherwise(open_end())
+    attributes = F.struct(*dim.attributes)
+    versions = known.groupBy(*dim.keys, F.col(dim.start).alias("_tm_start")).agg(F.max(F.struct(end.alias("end"), attributes.alias("row"))).alias("_tm_v"))
+    newest = current.where(all_not_null([*dim.keys, dim.stamp])).groupBy(*dim.keys).agg(F.max(F.struct(F.col(dim.stamp).alias("stamp"), attributes.alias("row"))).alias("_tm_c"))
+    earlier = versions.join(newest, list(dim.keys), "left").where("_tm_c is null or _tm_start < _tm_c.stamp")
+    earlier = earlier.select(*dim.keys, "_tm_start", F.col("_tm_v.end").alias("_tm_end"), F.col("_tm_v.row").alias("_tm_row"), F.lit(False).alias("_tm_live"))
+    last = newest.select(*dim.keys, F.col("_tm_c.stamp").alias("_tm_start"), open_end().alias("_tm_end"), F.col("_tm_c.row").alias("_tm_row"), F.lit(True).alias("_tm_live"))
+    chained = next_greater(earlier.unionByName(last), dim.keys, "_tm_start", "_tm_next")
+    is_gone = F.col("_tm_next").isNull() & ~F.col("_tm_live") & (F.col("_tm_end") == open_end())
+    chained = chained.withColumn("_tm_end", F.when(is_gone, at).otherwise(F.least("_tm_end", "_tm_next")))
+    return chained.select(
+        *dim.keys, *(F.col("_tm_row")[a].alias(a) for a in dim.attributes), F.col("_tm_start").alias(dim.start),
+        F.col("_tm_end").alias(dim.end), (F.col("_tm_end") == open_end()).alias(dim.current_flag),
+    )
 
 
 def version_numbers(history: DataFrame, dim: Dimension) -> DataFrame:

@@ -38,7 +38,7 @@ def test_signatures_are_chains_behind_common_words(spark):
         assert len(got[i]) == max(1, len(want)) and got[i] == sorted(set(got[i]))
         if want:
             hashed = spark.createDataFrame([(list(c),) for c in want], "c array<string>").select(F.transform("c", lambda w: F.xxhash64(w)).alias("h"))
-            assert {r[0] for r in hashed.select(F.xxhash64(*(F.get("h", F.lit(k)) for k in range(3)))).collect()} == set(got[i])
+            assert {r[0] for r in hashed.select(F.hash(*(F.get("h", F.lit(k)) for k in range(3)))).collect()} == set(got[i])
 
 
 def test_common_words_are_counted_over_all_texts(spark):

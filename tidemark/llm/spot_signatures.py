@@ -54,15 +54,15 @@ def with_signatures(docs: DataFrame, common: list[int], text_col: str, out: str)
         earlier = F.coalesce(word(j - LONGEST_GAP)["at"], j - LONGEST_GAP)
         behind_common = w["at"] - F.coalesce(word(j - 1)["at"], F.lit(-1)) > 1
         follows = [word(j + k)["word"] for k in range(1, CHAIN_WORDS)]
-        return F.when(behind_common | (w["at"] - earlier == LONGEST_GAP), F.xxhash64(w["word"], *follows))
+        return F.when(behind_common | (w["at"] - earlier == LONGEST_GAP), F.hash(w["word"], *follows))
 
     signatures = F.array_sort(F.array_distinct(F.array_compact(F.transform("_words", chain))))
-    return df.withColumn(out, F.when(F.size("_words") > 0, signatures).otherwise(F.array(F.xxhash64(text)))).drop("_words")
+    return df.withColumn(out, F.when(F.size("_words") > 0, signatures).otherwise(F.array(F.hash(text)))).drop("_words")
 
 
 def fingerprint(signatures: Column) -> Column:
-    """The signatures as text, 16 hexadecimal digits each."""
-    return F.lower(F.array_join(F.transform(signatures, lambda s: F.lpad(F.hex(s), 16, "0")), ""))
+    """The signatures as text, 8 hexadecimal digits each."""
+    return F.lower(F.array_join(F.transform(signatures, lambda s: F.lpad(F.hex(s.bitwiseAND(F.lit((1 << 32) - 1))), 8, "0")), ""))
 
 
 def likeness(a: Column, b: Column, least: float = 0.0) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.compare import all_not_null
 from tidemark.operators.scan import next_greater, running_max
-from tidemark.operators.sizing import at_most, broadcast_row_limit
+from tidemark.operators.sizing import may_broadcast
 from tidemark.spec import Dimension
 
 # Most versions per key for which the as-of join compares a fact with all of
@@ -25,7 +25,7 @@ def enrich_current(facts: DataFrame, current: DataFrame, dim: Dimension, columns
     shuffles and adaptive execution splits a hot fact key (such as a shared
     walk-in customer) across tasks."""
     dim_side = current.select(*dim.keys, *columns)
-    if at_most(current, broadcast_row_limit(current)):
+    if may_broadcast(dim_side):
         dim_side = F.broadcast(dim_side)
     return facts.join(dim_side, list(dim.keys), "left")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.timefn import label_time, last_batch_label_digits, seconds_between
-from tidemark.operators.sizing import at_most, broadcast_row_limit
+from tidemark.operators.scan import running_sum
 
 
 def load_status(inventory: DataFrame, staged: DataFrame) -> DataFrame:
@@ -33,38 +33,27 @@ def late_files(inventory: DataFrame, threshold_s: int) -> DataFrame:
     """Files that arrived more than ``threshold_s`` seconds after their batch
     label, with how many files of a later label arrived before each.
 
-    Late files are the exception, so they form the small side of a
-    non-equi join against the inventory, broadcast when proven small.  Beyond
-    that the candidates are narrowed by an equi-join on label hour: a file
-    that overtakes ``f`` carries a label between ``f``'s label and ``f``'s
-    arrival whenever files arrive after their own label time; files that
-    arrived before their label are few and joined directly.
-    """
-    files = _labelled(inventory).withColumn("lag_seconds", seconds_between(F.col("batch_label"), F.col("modified_at")))
-    late = files.where(F.col("lag_seconds") > threshold_s)
-    others = files.select(
-        F.col("file_path").alias("_tm_p"), F.col("batch_label").alias("_tm_l"), F.col("modified_at").alias("_tm_m")
-    )
-    overtakes = (F.col("_tm_p") != F.col("file_path")) & (F.col("_tm_l") > F.col("batch_label")) & (
-        F.col("_tm_m") < F.col("modified_at")
-    )
-    if at_most(late, broadcast_row_limit(late)):
-        pairs = others.join(F.broadcast(late.select("file_path", "batch_label", "modified_at")), overtakes, "inner")
-    else:
-        hour = F.date_trunc("hour", F.col("batch_label"))
-        probes = late.select(
-            "file_path", "batch_label", "modified_at",
-            F.explode(F.sequence(hour, F.date_trunc("hour", F.col("modified_at")), F.expr("INTERVAL 1 HOUR"))).alias(
-                "_tm_h"
-            ),
-        )
-        timely = others.where(F.col("_tm_l") <= F.col("_tm_m")).withColumn("_tm_h", F.date_trunc("hour", F.col("_tm_l")))
-        early = others.where(F.col("_tm_l") > F.col("_tm_m"))
-        pairs = timely.join(probes, "_tm_h", "inner").where(overtakes).drop("_tm_h").unionByName(
-            early.join(late.select("file_path", "batch_label", "modified_at"), overtakes, "inner")
-        )
-    counts = pairs.groupBy("file_path").agg(F.count(F.lit(1)).alias("overtaken_by"))
-    return late.join(counts, "file_path", "left").select(
-        "file_path", "batch_label", "modified_at", "lag_seconds",
-        F.coalesce("overtaken_by", F.lit(0)).cast("long").alias("overtaken_by"),
+    Files are numbered by arrival and counted as in a merge sort, without
+    pairing them. Of two numbers the smaller has a 0 and the larger a 1 at the
+    highest bit in which they differ. So for each bit, files that agree in all
+    higher bits form a group, and a late file with a 1 adds up the group's files
+    with a 0 and a later label: a running count in order of the labels. Each file
+    takes part once per bit, and large groups are counted in chunks."""
+    files = _labelled(inventory).where(F.col("modified_at").isNotNull())
+    files = files.withColumn("lag_seconds", seconds_between(F.col("batch_label"), F.col("modified_at")))
+    # Of files that arrived at one time, none overtakes another: later labels come last.
+    arrival = [F.col("modified_at").asc(), F.col("batch_label").asc()]
+    files = running_sum(files, [], arrival, F.lit(1), "_tm_number")
+    bits = F.sequence(F.lit(0), F.lit(max(inventory.count().bit_length() - 1, 0)))
+    rows = files.withColumn("_tm_bit", F.explode(bits)).select(
+        "*", F.expr("shiftright(_tm_number, _tm_bit + 1)").alias("_tm_higher"),
+        F.expr("shiftright(_tm_number, _tm_bit) % 2 = 0").alias("_tm_before"),
     )
+    is_late = F.col("lag_seconds") > threshold_s
+    # Of equal labels, the counting files come first, so none counts an equal label.
+    by_label = [F.col("batch_label").desc(), F.col("_tm_before").asc()]
+    counted = running_sum(rows.where(F.col("_tm_before") | is_late), ["_tm_bit", "_tm_higher"], by_label,
+                          F.col("_tm_before").cast("long"), "_tm_overtaking")
+    report = ["file_path", "batch_label", "modified_at", "lag_seconds"]
+    return counted.where(is_late & ~F.col("_tm_before")).groupBy("_tm_number", *report).agg(
+        F.sum("_tm_overtaking").alias("overtaken_by")).select(*report, "overtaken_by")

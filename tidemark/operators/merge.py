@@ -11,7 +11,11 @@ the staged rows costs one partial row per task, not one giant group.
 The target (the large current table) is never shuffled when the source is
 proven small: it is left-joined to a broadcast source, and the new keys are
 found by a semi-join of the target's key column against the broadcast source
-keys.  Beyond the limit a shuffled full outer join is used.
+keys.  Beyond the limit the same two joins are shuffled.  Target rows without a
+key then skip the join, since all of them would meet in one task, and new keys
+are found against distinct target keys.  The row-by-row part is a left join, so
+adaptive execution can split a key that many target rows share; it could not in
+a full outer join.
 """
 
 from __future__ import annotations
@@ -24,7 +28,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.compare import all_not_null, any_differs, any_differs_null_safe, any_null
 from tidemark.functions.timefn import batch_label_digits
-from tidemark.operators.sizing import at_most, broadcast_row_limit
+from tidemark.operators.sizing import may_broadcast
 from tidemark.spec import Dimension
 
 LABEL = "_tm_label"
@@ -71,9 +75,9 @@ def source_is_small(staged: DataFrame) -> bool:
     """Whether a merge source derived from ``staged`` may be broadcast.
 
     The source holds at most one row per staged row, so bounding the staged
-    rows bounds the broadcast side.
+    rows and their bytes bounds the broadcast side.
     """
-    return at_most(staged, broadcast_row_limit(staged))
+    return may_broadcast(staged)
 
 
 def match_rows(target: DataFrame, source: DataFrame, keys: Sequence[str], broadcast_source: bool) -> DataFrame:
@@ -90,23 +94,21 @@ def match_rows(target: DataFrame, source: DataFrame, keys: Sequence[str], broadc
     for k in keys:
         term = F.col(f"_tm_t_{k}") == F.col(f"_tm_s_{k}")
         cond = term if cond is None else cond & term
+    no_s = F.lit(None).cast(s.schema["s"].dataType).alias("s")
+    no_t = F.lit(None).cast(t.schema["t"].dataType).alias("t")
     if broadcast_source:
-        left = t.join(F.broadcast(s), cond, "left")
-        present = (
-            target.select(*keys)
-            .join(F.broadcast(source.select(*keys)), list(keys), "left_semi")
-            .distinct()
-        )
-        fresh = (
-            source.join(F.broadcast(present), list(keys), "left_anti")
-            .select(*[F.col(k).alias(f"_tm_s_{k}") for k in keys], F.struct(*source.columns).alias("s"))
-        )
-        for k in keys:
-            fresh = fresh.withColumn(f"_tm_t_{k}", F.lit(None).cast(target.schema[k].dataType))
-        fresh = fresh.withColumn("t", F.lit(None).cast(t.schema["t"].dataType))
-        joined = left.unionByName(fresh)
+        joined = t.join(F.broadcast(s), cond, "left")
+        present = target.select(*keys).join(F.broadcast(source.select(*keys)), list(keys), "left_semi").distinct()
+        fresh = source.join(F.broadcast(present), list(keys), "left_anti")
     else:
-        joined = t.join(s, cond, "full_outer")
+        has_key = all_not_null([f"_tm_t_{k}" for k in keys])
+        joined = t.where(has_key).join(s, cond, "left")
+        joined = joined.unionByName(t.where(~has_key).select("*", *[F.lit(None).cast(source.schema[k].dataType).alias(f"_tm_s_{k}") for k in keys], no_s))
+        fresh = source.join(target.select(*keys).distinct(), list(keys), "left_anti")
+    joined = joined.unionByName(fresh.select(
+        *[F.lit(None).cast(target.schema[k].dataType).alias(f"_tm_t_{k}") for k in keys],
+        *[F.col(k).alias(f"_tm_s_{k}") for k in keys], no_t, F.struct(*source.columns).alias("s"),
+    ))
     keycols = [F.coalesce(F.col(f"_tm_t_{k}"), F.col(f"_tm_s_{k}")).alias(k) for k in keys]
     return joined.select(*keycols, "t", "s")
 

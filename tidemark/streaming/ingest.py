@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidemark.plans.store import finished_folders
 from tidemark.sources.csv_lines import parse_lines
 from tidemark.sources.stage import relative_path, split_lines
 from tidemark.spec import CUSTOMER, Dimension
@@ -139,9 +140,9 @@ def consume_changes(
 def pending_changes(spark: SparkSession, log_dir: str, schema, out_root: str) -> DataFrame:
     """Preview: log rows in files that no micro-batch has consumed yet.
     Reading them does not advance the consumer."""
-    log = spark.read.schema(schema).parquet(log_dir).withColumn("_tm_file", F.col("_metadata.file_path"))
-    try:
-        taken = spark.read.parquet(f"{out_root}/consumed").select(F.col("_tm_src").alias("_tm_file")).distinct()
-    except Exception:
-        return log.drop("_tm_file")
-    return log.join(taken, "_tm_file", "left_anti").drop("_tm_file")
+    log = spark.read.schema(schema).parquet(log_dir)
+    consumed = finished_folders(spark, f"{out_root}/consumed/batch=*")
+    if not consumed:
+        return log
+    taken = spark.read.parquet(*consumed).select(F.col("_tm_src").alias("_tm_file")).distinct()
+    return log.withColumn("_tm_file", F.col("_metadata.file_path")).join(taken, "_tm_file", "left_anti").drop("_tm_file")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -114,6 +115,38 @@ def test_sentence_spans_keep_the_first(spark):
     assert "".join(sentences("a.\nb, c\n\nd")) == "a.\nb, c\n\nd"
 
 
+def without_repeated_runs(texts):
+    """Every run of each text in turn, held against all runs before it."""
+    seen, out = set(), []
+    for text in texts:
+        parts = sentences(text)
+        full = [(i, tuple(re.findall(r"\w+", s.lower()))) for i, s in enumerate(parts) if re.search(r"\w", s)]
+        runs, gone, own = [], set(), set()
+        for a in range(len(full)):
+            ends = (z for z in range(a + 3, len(full) + 1) if sum(len(words) for _, words in full[a:z]) >= 25)
+            if (z := next(ends, None)) is not None:
+                runs.append((a, z))
+        if runs and runs[-1][1] < len(full):
+            runs.append((runs[-1][0], len(full)))
+        for a, z in runs:
+            run = tuple(words for _, words in full[a:z])
+            if run in seen or run in own:
+                gone.update(range(full[a][0], full[z - 1][0] + 1))
+            own.add(run)
+        seen |= own
+        out.append("".join(s for i, s in enumerate(parts) if i not in gone))
+    return out
+
+
+def test_sentence_spans_match_brute_force(spark):
+    passage, line = prose(30, 45), prose(31, 9)
+    texts = [f"{prose(i, 30 + i)} {passage if i % 3 else line} {prose(100 + i, 40)}" for i in range(40)]
+    texts += [passage, f"{passage} {passage}", f"{line} " * 30, "", "?!", prose(32, 20), prose(32, 20), prose(33, 20_000), prose(3, 33)]
+    got = remove_repeated_spans(documents(spark, list(enumerate(texts)))).orderBy("doc_id").collect()
+    assert [r["text"] for r in got] == without_repeated_runs(texts)
+    assert remove_repeated_spans(documents(spark, [(1, "a")]).limit(0)).count() == 0
+
+
 def test_passages_without_punctuation_are_found(spark):
     plain = lambda seed, words: prose(seed, words).replace(".", "")
     passage = plain(50, 60)

@@ -1,11 +1,11 @@
 """Remove passages that repeat, by runs of consecutive sentences.
 
-Each run of consecutive sentences, at least three and at least ten words, has
+Each run of consecutive sentences, at least three and at least 25 words, has
 a hash. Of equal runs, the first in the order of document and place stays; the
-sentences of all others go. Long sentences count as several, so that a passage
-that begins or ends within another sentence is still recognised in most of its
-length: they are cut at their commas, and where these are rare, after words
-that a checksum picks. Equal passages are thus cut alike wherever they lie.
+sentences of all others go. A sentence ends at a full stop, a question or
+exclamation mark, or a line end. Text that has none of these for long counts as
+several sentences, cut after words that a checksum picks, so that a passage in
+it is cut alike wherever it lies.
 
 A task settles repeats among its own rows and passes on one row for each run,
 so a passage that a large part of all documents share makes no large group.
@@ -23,16 +23,16 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.words import BLOCK_BYTES, chain, hash_words, text_blocks
 
-RUN, LEAST_WORDS = 3, 10
-SENTENCE = re.compile(r"[^.!?,;\n]*(?:[.!?,;\n]+\s*|$)")
-# Characters from which a piece is cut within; one word in so many ends a part of it.
-LONG, WORDS_PER_CUT, MOST_WORDS = 60, 5, 16
+RUN, LEAST_WORDS = 3, 25
+SENTENCE = re.compile(r"[^.!?\n]*(?:[.!?\n]+\s*|$)")
+# Spaces from which a sentence is cut within; one word in so many ends a part of it.
+LONG, WORDS_PER_CUT, MOST_WORDS = 30, 5, 16
 WORD, MARKS = re.compile(r"\S+\s*"), re.compile(r"[\W_]+")
 
 
 def sentences(text: str) -> list[str]:
     """The text in pieces; joined, they are the text."""
-    return [part for s in SENTENCE.findall(text) if s for part in (_parts(s) if len(s) >= LONG else (s,))]
+    return [part for s in SENTENCE.findall(text) if s for part in (_parts(s) if s.count(" ") >= LONG else (s,))]
 
 
 def _parts(sentence: str) -> list[str]:
@@ -49,8 +49,9 @@ def _parts(sentence: str) -> list[str]:
 
 def _runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(text, place, hash) of every run: from each sentence with a word, as
-    many as make RUN sentences and LEAST_WORDS words. The place holds the
-    numbers of the first and the last sentence, in 32 bits each."""
+    many as make RUN sentences and LEAST_WORDS words, and from the last of these
+    sentences also all up to the end of the text. The place holds the numbers of
+    the first and the last sentence, in 32 bits each."""
     parts = [sentences(t) for t in texts.to_pylist()]
     words = hash_words(pa.array([s for p in parts for s in p], pa.large_string()))
     owner = np.repeat(np.arange(len(parts)), [len(p) for p in parts])
@@ -59,9 +60,13 @@ def _runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     hashes = chain(words.hashes, words.first[full], words.first[full + 1])
     owner, number, before = owner[full], number[full], words.first[full]
     end = np.maximum(np.arange(len(full)) + RUN, np.searchsorted(words.first[full + 1], before + LEAST_WORDS) + 1)
-    first = np.flatnonzero(end <= np.searchsorted(owner, owner, side="right"))
-    runs = chain(hashes, first, end[first])
-    return owner[first], (number[first] << 32) | number[end[first] - 1], runs
+    stop = np.searchsorted(owner, owner, side="right")
+    first = np.flatnonzero(end <= stop)
+    last = first[np.append(owner[first][1:] != owner[first][:-1], True)[: len(first)]]
+    last = last[end[last] < stop[last]]
+    runs = np.append(chain(hashes, first, end[first]), chain(hashes, last, stop[last]))
+    first, end = np.append(first, last), np.append(end[first], stop[last])
+    return owner[first], (number[first] << 32) | number[end - 1], runs
 
 
 def _find(batches):
@@ -122,7 +127,7 @@ def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     Documents are ordered by id, null first. Rows that are equal in id and
     text count as one document and are treated alike. A null text stays null;
-    texts of fewer than three sentences or ten words hold no run and stay
+    texts of fewer than three sentences or 25 words hold no run and stay
     whole. Other columns are not read."""
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("mark"), F.col(text_col).cast("string").alias("text"))
     found = rows.mapInArrow(_find, "run long, id long, mark long, at long")

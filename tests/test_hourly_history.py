@@ -157,13 +157,14 @@ def test_replay_and_restart_give_the_same_history(spark, inputs, scratch_dir):
     assert same(restarted.close(), expected)
 
 
-def test_rows_later_than_promised_are_kept_aside(spark, streamed):
-    load, root, closed, n = streamed
+def test_a_running_stream_folds_rows_later_than_promised(spark, inputs, streamed):
+    base, log, _ = inputs
+    load, root, _, n = streamed
     # Made-up row committed on 1 May, reaching the log a week later.
     stray = spark.createDataFrame(
         [change(99, t(1, 0, 30), t(8, 0, 0), 7, person("Gus", "Gore"), t(1, 0, 30), "INSERT", False)], LOG_SCHEMA)
-    load.step(n, stray)
-    assert same(load.history(), closed)
+    load.step(n + 1, stray)  # closing the log took a batch
+    assert same(load.history(), hour_by_hour(spark, base, log.union(stray)))
     rows = spark.read.parquet(os.path.join(root, "held", "rows"))
     assert rows.where("kind = 'late' AND customer_id = 7").count() == 1
 

@@ -21,11 +21,12 @@ Layout under ``root``::
     held/rows/batch=<b>/kind=quarantine  its NULL-key rows
     held/rows/batch=<b>/kind=late        its rows for hours already folded
     held/_commits/batch=<b>    log position and hours of micro-batch b
-    tables/history/batch=<n>   history after the hours folded by batch n
-    tables/_commits/batch=<n>  the last hour folded, written last
+    tables/history/batch=<2b>      history after the hours folded by micro-batch b
+    tables/history/batch=<2b + 1>  history after the hours that its late rows affect
+    tables/_commits/batch=<n>      the last hour folded, written last
 
-Rows for hours already folded wait until ``redo_late`` (which ``close`` calls)
-folds those hours again, from the history before them, for the keys concerned.
+Rows for hours already folded make ``redo_late`` fold those hours again, from the
+history before them, for the keys concerned. Every micro-batch ends with that.
 
 A replayed micro-batch rewrites the same folders from the same prior state,
 so a restart on the same checkpoint neither loses nor repeats an hour.
@@ -112,11 +113,12 @@ class HourlyHistoryLoad:
 
     def step(self, batch_id: int, rows: DataFrame) -> None:
         """Hold the rows of micro-batch ``batch_id``, then fold every hour
-        that the log position has sealed."""
+        that the log position has sealed, and those that late rows affect."""
         batch = batch_id + 1
-        _, through = self._folded_before(batch)
+        _, through = self._folded_before(2 * batch)
         self.hold(batch, rows, through)
         self.fold(batch, close=False)
+        self.redo_late(batch)
 
     def hold(self, batch: int, rows: DataFrame, through: str | None) -> None:
         keys = list(self.dim.keys)
@@ -138,16 +140,15 @@ class HourlyHistoryLoad:
         """The log is complete: fold every hour still held, and those that late rows affect again."""
         done = self.store.committed()
         held = self.held.committed()
-        batch = max(done[-1] if done else 0, held[-1] if held else 0) + 1
+        batch = max(done[-1] // 2 if done else 0, held[-1] if held else 0) + 1
         self.fold(batch, close=True)
-        self.redo_late(batch + 1)
         return self.history()
 
     # -- folding -----------------------------------------------------------
 
     def fold(self, batch: int, close: bool) -> None:
         """Fold the held hours sealed as of ``batch`` into history."""
-        prev, through = self._folded_before(batch)
+        prev, through = self._folded_before(2 * batch)
         marks = {b: m for b, m in self.held.markers().items() if b <= batch}
         positions = [m["position"] for m in marks.values() if m.get("position")]
         if not positions:
@@ -169,15 +170,18 @@ class HourlyHistoryLoad:
         if through is not None:
             log = log.where(F.col(HOUR) > ts_literal(through))
         before = self._state(prev)
-        after = self._fold_rounds(batch, before, log)
-        self.store.write("history", batch, after)
-        self.store.commit(batch, {"batch": batch, "through": last, "hours": len(sealed)})
+        after = self._fold_rounds(2 * batch, before, log)
+        self.store.write("history", 2 * batch, after)
+        self.store.commit(2 * batch, {"batch": 2 * batch, "through": last, "hours": len(sealed)})
 
     def redo_late(self, batch: int) -> None:
-        """Fold the hours that late rows affect again, as ``batch``. Only keys
+        """Fold the hours again that late rows up to ``batch`` affect. Only keys
         with late rows change. They start from the newest history that lacks
         no late row of its own hours."""
-        held = self.held.markers()
+        held = {b: m for b, m in self.held.markers().items() if b <= batch}
+        if not any(m.get("late") for m in held.values()):
+            return
+        batch = 2 * batch + 1
         done = {b: m for b, m in sorted(self.store.markers().items()) if b < batch}
         late = {b: m["late"] for b, m in held.items() if m.get("late")}
         redone, start, since = 0, None, None

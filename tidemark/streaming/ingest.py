@@ -91,17 +91,19 @@ def number_good_lines(parsed: DataFrame, dim: Dimension = CUSTOMER) -> DataFrame
 
 def auto_ingest(
     spark: SparkSession, stage_dir: str, out_root: str, checkpoint: str, dim: Dimension = CUSTOMER,
-    available_now: bool = True, every: str = "1 minute", files_per_batch: int = 1,
+    available_now: bool = True, every: str = "1 minute", bytes_per_batch: int = 1 << 30,
 ) -> StreamingQuery:
     """Load CSV files into staging as they arrive in the stage.
 
     Each micro-batch parses its whole files with the fixed positional schema,
     appends good rows to ``<out_root>/staging/batch=<id>``, quarantines bad
     lines with their reason under ``<out_root>/quarantine/batch=<id>`` and
-    records the loaded paths under ``<out_root>/loaded/batch=<id>``."""
+    records the loaded paths under ``<out_root>/loaded/batch=<id>``.  It takes
+    the files that wait, up to ``bytes_per_batch``, so that many small files
+    don't cost a micro-batch each."""
     stream = (
         spark.readStream.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", files_per_batch).load(stage_dir)
+        .option("maxBytesPerTrigger", bytes_per_batch).load(stage_dir)
         .withColumn("_tm_path", F.col("_metadata.file_path"))
     )
 

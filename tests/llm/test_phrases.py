@@ -60,3 +60,16 @@ def test_texts_without_phrases(spark):
     assert mine_phrases(docs).count() == 0
     assert [tuple(r) for r in phrase_counts(docs).collect()] == [("und", "", 0, 2)]
     assert mine_phrases(docs.limit(0)).count() == 0
+
+
+def test_suffixes_end_before_rare_phrases(spark):
+    """All pairs of these made-up texts are frequent, and no longer phrase is."""
+    rng = random.Random(7)
+    rows = [("en", " ".join(rng.choice("abcdefgh") for _ in range(40))) for _ in range(80)]
+    docs = spark.createDataFrame(rows, "lang string, text string")
+    tables: list = []
+    for _ in range(4):
+        tables.append(phrases._count_places(docs, tables, 30))
+    found = phrases._suffixes(docs, tables, 4).collect()
+    assert max(len(r["phrase"].split()) for r in found) == 2
+    assert sum(r["n"] for r in found) == 80 * 40

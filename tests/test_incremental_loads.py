@@ -141,3 +141,14 @@ def test_first_load_can_be_run_again(spark, small_dir):
     assert Counter(spark_rows(loads.initial_load(spark, small_dir))) == first
     current = spark.table("customer_current")
     assert current.where("update_timestamp = timestamp_ntz'2024-06-01 00:00:00'").count() == current.count() == len(first)
+
+
+def test_an_open_version_that_starts_after_the_load_time_does_not_stop_the_load(spark, scratch_dir):
+    ahead = frame(spark, [(5, "Faro", day(9), "9999-12-31 00:00:00", True)], HISTORY)
+    load = BucketedHistory(TableStore(spark, scratch_dir), DIM, history(spark).unionByName(ahead), 4)
+    done = load.run(1, frame(spark, update(1, 3, 5, "city 5", "Rome"), LOG), ts_literal(day(4)))
+    assert (done["closed"], done["opened"], done["keys"], done["versions"]) == (2, 1, 1, 64)
+    assert [(r["city"], str(r["start_time"])) for r in load.read().where("id = 5 and is_current").collect()] == [("Rome", day(4))]
+    done = load.run(2, frame(spark, update(2, 4, 5, "Rome", "Oslo", 5, day(3, 1)), LOG), ts_literal(day(5)))
+    assert (done["closed"], done["opened"]) == (1, 1)
+    assert [r["city"] for r in load.read().where("id = 5 and is_current").collect()] == ["Oslo"]

@@ -101,7 +101,7 @@ class BucketedHistory:
         self.store.write("quarantine", batch, pending.where(any_null(dim.keys)))
         feed = self.store.write("feed", batch, C.net_changes(self._unseen(batch, pending.where(all_not_null(dim.keys)), earlier), dim))
         history = self._read(previous["folders"], self._buckets_in(feed))
-        changes = H.change_set(feed, history.select(*dim.history_columns), dim, at)
+        changes = H.change_set(feed, history.select(*dim.history_columns), dim, at, close_later=True)
         version = [*dim.keys, dim.start]
         known = changes.where("dml_type = 'I'").join(history.select(*version), version, "left_anti").select(*changes.columns)
         changes = self.store.write("changes", batch, known.unionByName(changes.where(F.col("dml_type").isin("U", "D") & F.col(dim.start).isNotNull())))

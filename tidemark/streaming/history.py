@@ -229,7 +229,7 @@ class HourlyHistoryLoad:
             ats = rows.select(*keys, AT).distinct()
             feed = C.net_changes(rows.drop(HOUR, ROUND, ROUNDS, AT), dim).join(ats, keys, "inner")
             current = active.join(ats, keys, "left")
-            changes = H.change_set(feed, current, dim, F.col(AT))
+            changes = H.change_set(feed, current, dim, F.col(AT), close_later=True)
             applied = H.apply_change_set(current, changes, dim)
             if r == total:
                 parts.append(applied)

@@ -190,7 +190,9 @@ def test_versions_that_start_after_their_hour_do_not_stop_the_stream(spark, scra
     ahead = [(1, *person("Ann", "Faro"), t(2, 7, 30), OPEN, True), (2, *person("Bob", "Faro"), t(9, 7, 30), OPEN, True)]
     load = HourlyHistoryLoad(scratch_dir, CUSTOMER, spark.createDataFrame([*BASE, *ahead], HISTORY_SCHEMA))
     log = spark.createDataFrame(log_rows(), LOG_SCHEMA)
-    load.step(0, log)
-    rows = load.close().where("customer_id in (1, 2)").collect()
+    load.step(0, log.where("commit_seq != 3"))
+    load.close()
+    load.step(load.store.committed()[-1], log.where("commit_seq = 3"))
+    rows = load.history().where("customer_id in (1, 2)").collect()
     assert sorted((r["customer_id"], r["city"]) for r in rows if r["is_current"]) == [(1, "Avon"), (2, "Bath")]
     assert {(r["start_time"], r["end_time"]) for r in rows if r["city"] == "Faro"} == {(t(2, 7, 30), t(1, 1)), (t(9, 7, 30), t(1, 2))}

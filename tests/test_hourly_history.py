@@ -196,3 +196,19 @@ def test_versions_that_start_after_their_hour_do_not_stop_the_stream(spark, scra
     rows = load.history().where("customer_id in (1, 2)").collect()
     assert sorted((r["customer_id"], r["city"]) for r in rows if r["is_current"]) == [(1, "Avon"), (2, "Bath")]
     assert {(r["start_time"], r["end_time"]) for r in rows if r["city"] == "Faro"} == {(t(2, 7, 30), t(1, 1)), (t(9, 7, 30), t(1, 2))}
+
+
+def test_a_key_changed_in_many_hours_takes_one_pass(spark, scratch_dir):
+    # Made-up customer who moves in each of twelve hours.
+    moves = [("Avon", dt.datetime(2024, 4, 1)), *((f"Town {h}", t(1, h, 5)) for h in range(12))]
+    log = [
+        change(i, now, now, 1, person("Ann", c), s, action, True)
+        for i, (old, (new, now)) in enumerate(zip(moves, moves[1:], strict=False))
+        for action, c, s in (("DELETE", *old), ("INSERT", new, now))
+    ]
+    load = HourlyHistoryLoad(scratch_dir, CUSTOMER, spark.createDataFrame(BASE, HISTORY_SCHEMA))
+    load.step(0, spark.createDataFrame(log, LOG_SCHEMA))
+    rows = load.close().where("customer_id = 1").orderBy("start_time").collect()
+    ends = [*(s for _, s in moves[1:]), OPEN]
+    assert [(r["city"], r["start_time"], r["end_time"]) for r in rows] == [(c, s, e) for (c, s), e in zip(moves, ends, strict=True)]
+    assert sorted(os.listdir(os.path.join(scratch_dir, "tables"))) == ["_commits", "history", "hours"]  # nothing written per hour

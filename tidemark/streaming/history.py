@@ -8,12 +8,9 @@ held until the log has moved past its end by that much (or the log is
 closed), and only then folded into history.
 
 Keys never interact in a Type 2 load, so the hours sealed by one micro-batch
-are folded in rounds instead of one after another: round ``r`` applies, for
-every touched key, the ``r``-th sealed hour that touches it, each key with its
-own load time.  The number of passes is the largest number of sealed hours
-any single key appears in, not the number of hours, and each round reads only
-the history of keys that still have hours left.  Every round is written to
-the store, which cuts the lineage between rounds.
+are folded in one pass: the log is netted per key and hour, and the versions of
+each touched key go through its hours in time order, each with its own load
+time. The work grows with the rows, not with the hours that a key appears in.
 
 Layout under ``root``::
 
@@ -37,21 +34,17 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.compare import all_not_null, any_null
 from tidemark.functions.timefn import ts_literal
-from tidemark.operators import changes as C
 from tidemark.operators import history as H
 from tidemark.plans.store import TableStore
 from tidemark.spec import Dimension
 
 HOUR = "_tm_hour"
-AT = "_tm_at"
-ROUND = "_tm_round"
-ROUNDS = "_tm_rounds"
 TS_FORMAT = "%Y-%m-%d %H:%M:%S"
 
 
@@ -170,7 +163,7 @@ class HourlyHistoryLoad:
         if through is not None:
             log = log.where(F.col(HOUR) > ts_literal(through))
         before = self._state(prev)
-        after = self._fold_rounds(2 * batch, before, log)
+        after = self._fold_hours(2 * batch, before, log)
         self.store.write("history", 2 * batch, after)
         self.store.commit(2 * batch, {"batch": 2 * batch, "through": last, "hours": len(sealed)})
 
@@ -201,46 +194,17 @@ class HourlyHistoryLoad:
         log = log.where(F.col(HOUR) <= ts_literal(through)).join(touched, keys, "left_semi")
         if since is not None:
             log = log.where(F.col(HOUR) > ts_literal(since))
-        again = self._fold_rounds(batch, self._state(start).join(touched, keys, "left_semi"), log)
+        again = self._fold_hours(batch, self._state(start).join(touched, keys, "left_semi"), log)
         rest = self._state(prev).join(touched, keys, "left_anti")
         self.store.write("history", batch, rest.unionByName(again))
         self.store.commit(batch, {"batch": batch, "through": through, "redone": max(waiting)})
 
-    def _fold_rounds(self, batch: int, history: DataFrame, log: DataFrame) -> DataFrame:
-        dim = self.dim
-        keys = list(dim.keys)
-        # One row per (key, hour): bounded by the hours, not by the rows, so a
-        # hot key does not make one window task large.
-        pairs = log.select(*keys, HOUR).distinct()
-        per_key = Window.partitionBy(*keys)
-        ranked = pairs.withColumn(ROUND, F.dense_rank().over(per_key.orderBy(HOUR))).withColumn(
-            ROUNDS, F.max(ROUND).over(per_key)
-        )
-        ranked = self.store.write("rounds", batch, ranked)
-        total = ranked.agg(F.max(ROUNDS).alias("n")).first()["n"] or 0
-        key_rounds = ranked.select(*keys, ROUNDS).distinct()
-        log = log.join(ranked, [*keys, HOUR], "inner").withColumn(AT, F.col(HOUR) + F.expr("INTERVAL 1 HOUR"))
-
-        untouched = history.join(key_rounds, keys, "left_anti")
-        active = history.join(key_rounds, keys, "inner")
-        parts = [untouched.select(*dim.history_columns)]
-        for r in range(1, total + 1):
-            rows = log.where(F.col(ROUND) == r)
-            ats = rows.select(*keys, AT).distinct()
-            feed = C.net_changes(rows.drop(HOUR, ROUND, ROUNDS, AT), dim).join(ats, keys, "inner")
-            current = active.join(ats, keys, "left")
-            changes = H.change_set(feed, current, dim, F.col(AT), close_later=True)
-            applied = H.apply_change_set(current, changes, dim)
-            if r == total:
-                parts.append(applied)
-                break
-            applied = self.store.write(f"round_{r}", batch, applied.join(key_rounds, keys, "inner"))
-            parts.append(applied.where(F.col(ROUNDS) == r).select(*dim.history_columns))
-            active = applied.where(F.col(ROUNDS) > r)
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+    def _fold_hours(self, batch: int, history: DataFrame, log: DataFrame) -> DataFrame:
+        """History after all hours of ``log``, each with its own load time."""
+        keys = list(self.dim.keys)
+        hours = self.store.write("hours", batch, H.hourly_steps(log, self.dim, HOUR))
+        untouched = history.join(hours.select(*keys), keys, "left_anti")
+        return untouched.select(*self.dim.history_columns).unionByName(H.apply_steps(history, hours, self.dim))
 
 
 def stream_history(

@@ -73,3 +73,15 @@ def test_suffixes_end_before_rare_phrases(spark):
     found = phrases._suffixes(docs, tables, 4).collect()
     assert max(len(r["phrase"].split()) for r in found) == 2
     assert sum(r["n"] for r in found) == 80 * 40
+
+
+def test_phrases_are_read_from_few_texts(spark):
+    """Each phrase of these made-up texts is in every task, and few tasks hand it on."""
+    rng = random.Random(7)
+    rows = [("en", " ".join(rng.choice("abcdefgh") for _ in range(40))) for _ in range(800)]
+    docs = spark.createDataFrame(rows, "lang string, text string").repartition(16)
+    counts: list = []
+    for _ in range(4):
+        counts.append(phrases._count_places(docs, counts, 30))
+    found = [r["phrase"] for r in phrases._suffixes(docs, counts, 4).collect() if r["phrase"]]
+    assert len(found) < 3 * len(set(found))
